@@ -88,9 +88,47 @@ def merge_publish(
     write_days(merged, staging, mode="overwrite", dynamic=False)
     staged = spark.read.schema(schema).parquet(staging)
     write_days(staged, target, mode="overwrite", dynamic=True)
+    drop_empty_days(spark, target, days_list, staged)
     return days_list
 
 
+def merge_publish_latest(
+    spark: SparkSession,
+    batch: DataFrame,
+    target: str,
+    schema: T.StructType,
+    keys: list[str],
+    order: list[str],
+    staging: str,
+) -> list[tuple[str, str, str]]:
+    """Merge ``batch`` so every key keeps only its greatest version by ``order``.
+
+    Stored copies of the batch's keys compete with the batch rows; the days holding
+    either the old or the winning copy are rewritten through ``staging``, so a key
+    whose business day moved keeps one row and a replayed batch changes nothing.
+    """
+    from coldkeep.operators.dedup import latest_per_key
+
+    names = [f.name for f in schema.fields]
+    batch = batch.select(*names)
+    if not path_exists(spark, target):
+        winners = latest_per_key(batch, keys, order)
+        write_days(winners, staging, mode="overwrite", dynamic=False)
+        write_days(spark.read.schema(schema).parquet(staging), target, mode="overwrite", dynamic=True)
+        return touched_days(winners)
+    existing = spark.read.schema(schema).parquet(target)
+    batch_keys = batch.select(*keys).distinct()
+    old = existing.join(batch_keys, keys, "left_semi")
+    winners = latest_per_key(old.unionByName(batch), keys, order)
+    days = sorted(set(touched_days(old)) | set(touched_days(winners)))
+    kept = existing.where(days_filter(days)).join(batch_keys, keys, "left_anti")
+    write_days(kept.unionByName(winners), staging, mode="overwrite", dynamic=False)
+    staged = spark.read.schema(schema).parquet(staging)
+    write_days(staged, target, mode="overwrite", dynamic=True)
+    drop_empty_days(spark, target, days, staged)
+    return days
+
+
 def append_new(df: DataFrame, target: str, schema: T.StructType, keys: list[str]) -> int:
     """Append rows whose ``keys`` are not yet in ``target``; a replay adds nothing."""
     spark = df.sparkSession
