@@ -26,6 +26,13 @@ def utc(text: str | datetime) -> datetime:
     return value.astimezone(timezone.utc)
 
 
+def collected(value: datetime | None) -> datetime | None:
+    """A timestamp collected from Spark (naive, in the Python process's local zone) as UTC."""
+    if value is None or value.tzinfo is not None:
+        return value
+    return value.astimezone(timezone.utc)
+
+
 def canonical(col: str | Column) -> Column:
     """Trimmed, upper-cased text: the canonical form of statuses and customer ids."""
     return F.upper(F.trim(F.col(col) if isinstance(col, str) else col))

@@ -72,6 +72,14 @@ def watermark(ledger: DataFrame, entity: str) -> DataFrame:
     return published_batches(ledger, entity).agg(F.max("high_watermark").alias("watermark"))
 
 
+def published_cursor(ledger: DataFrame, entity: str) -> DataFrame:
+    """One row: the largest ``high_watermark`` of any ledger row of ``entity`` written in
+    a published state.  A window once published stays archived even if a later purge
+    step failed, so the cursor never moves backwards."""
+    rows = ledger.where((F.col("source_entity") == entity) & F.col("status").isin(PUBLISHED_STATES))
+    return rows.agg(F.max("high_watermark").alias("watermark"))
+
+
 def watermark_state(ledger: DataFrame) -> DataFrame:
     """Progress cursor, published and failed batch counts per source system and entity."""
     latest = latest_status(ledger)
