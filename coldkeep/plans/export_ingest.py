@@ -61,14 +61,19 @@ def pending_lines(spark: SparkSession, lines: DataFrame, ledger_path: str) -> Da
     """Lines of exports not yet recorded as ingested."""
     if not path_exists(spark, ledger_path):
         return lines
-    done = spark.read.schema(INGEST_LEDGER).parquet(ledger_path).select("source_table", "export_id")
+    done = spark.read.schema(INGEST_LEDGER).parquet(ledger_path).select("source_table", "export_id").distinct()
     return lines.join(done, ["source_table", "export_id"], "left_anti")
 
 
 def ingest_batch(spark: SparkSession, lines: DataFrame, paths: IngestPaths, as_of: datetime, batch_name: str = "batch") -> DataFrame:
-    """Ingest one set of export lines; returns the exports recorded in the ledger."""
+    """Ingest one set of export lines; returns the exports recorded in the ledger.
+
+    Quarantine and ledger rows of the set go to folders named after ``batch_name``
+    and are overwritten, so replaying the same set (a retried micro-batch) leaves one
+    copy of each.
+    """
     good, bad = changes.split_lines(lines)
-    bad.write.mode("append").partitionBy("reason").parquet(paths.quarantine)
+    bad.write.mode("overwrite").partitionBy("reason").parquet(f"{paths.quarantine}/batch={batch_name}")
     winners = changes.current_versions(good.drop("_image", "source_table", "export_id"))
     curated = changes.with_business_day(winners).select(*[f.name for f in CURATED_FIELDS])
     merge_publish_latest(spark, curated, paths.curated, CURATED, ITEM_KEY, changes.VERSION_ORDER, f"{paths.staging}/{batch_name}")
@@ -78,7 +83,7 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, paths: IngestPaths, as_o
         .join(bad.select("source_table", "export_id").distinct(), ["source_table", "export_id"], "left_anti")
         .withColumn("ingested_at", F.lit(as_of))
     )
-    clean.write.mode("append").parquet(paths.ledger)
+    clean.write.mode("overwrite").parquet(f"{paths.ledger}/batch={batch_name}")
     return clean
 
 
