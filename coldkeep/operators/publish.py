@@ -22,14 +22,15 @@ PARTITIONS = ["year", "month", "day"]
 def write_days(df: DataFrame, path: str, mode: str = "overwrite", dynamic: bool = True, partitions: int | None = None) -> None:
     """Write ``df`` partitioned by ``year/month/day``.
 
-    Rows are range-partitioned on the day and then every other column, so each task
-    writes a contiguous run of days (few files per task) and a day holding a large
-    share of the rows is split across several tasks instead of one.
+    Rows are range-partitioned on the day and then on two more columns, so each write
+    task holds a contiguous run of days (few files per task), many small days share
+    a task, and a day holding a large share of the rows is split across several tasks
+    and files instead of one.  ``partitions`` defaults to
+    ``spark.sql.shuffle.partitions``.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rest = [c for c in df.columns if c not in PARTITIONS]
-    laid_out = df.repartitionByRange(n, *PARTITIONS, *rest[:2]).sortWithinPartitions(*PARTITIONS)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rest = [c for c in df.columns if c not in PARTITIONS][:2]
+    laid_out = df.repartitionByRange(n, *PARTITIONS, *rest).sortWithinPartitions(*PARTITIONS)
     writer = laid_out.write.mode(mode).partitionBy(*PARTITIONS)
     if dynamic and mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -83,8 +84,9 @@ def merge_publish(
         days_list = sorted(days)
         merged = merge_days(existing, batch, keys, days_list)
     else:
-        days_list = sorted(days)
-        merged = batch
+        # Nothing is stored yet, so nothing can be lost: write the batch in place.
+        write_days(batch, target, mode="overwrite", dynamic=True)
+        return sorted(days)
     write_days(merged, staging, mode="overwrite", dynamic=False)
     staged = spark.read.schema(schema).parquet(staging)
     write_days(staged, target, mode="overwrite", dynamic=True)
@@ -113,9 +115,8 @@ def merge_publish_latest(
     batch = batch.select(*names)
     if not path_exists(spark, target):
         winners = latest_per_key(batch, keys, order)
-        write_days(winners, staging, mode="overwrite", dynamic=False)
-        write_days(spark.read.schema(schema).parquet(staging), target, mode="overwrite", dynamic=True)
-        return touched_days(winners)
+        write_days(winners, target, mode="overwrite", dynamic=True)
+        return touched_days(spark.read.schema(schema).parquet(target))
     existing = spark.read.schema(schema).parquet(target)
     batch_keys = batch.select(*keys).distinct()
     old = existing.join(batch_keys, keys, "left_semi")

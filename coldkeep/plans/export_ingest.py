@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,18 +73,20 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, paths: IngestPaths, as_o
     and are overwritten, so replaying the same set (a retried micro-batch) leaves one
     copy of each.
     """
-    good, bad = changes.split_lines(lines)
+    parsed = changes.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    good, bad = changes.split_lines(lines, parsed)
     bad.write.mode("overwrite").partitionBy("reason").parquet(f"{paths.quarantine}/batch={batch_name}")
     winners = changes.current_versions(good.drop("_image", "source_table", "export_id"))
     curated = changes.with_business_day(winners).select(*[f.name for f in CURATED_FIELDS])
     merge_publish_latest(spark, curated, paths.curated, CURATED, ITEM_KEY, changes.VERSION_ORDER, f"{paths.staging}/{batch_name}")
     clean = (
-        lines.groupBy("source_table", "export_id")
+        parsed.groupBy("source_table", "export_id")
         .agg(F.count(F.lit(1)).alias("lines"))
         .join(bad.select("source_table", "export_id").distinct(), ["source_table", "export_id"], "left_anti")
         .withColumn("ingested_at", F.lit(as_of))
     )
     clean.write.mode("overwrite").parquet(f"{paths.ledger}/batch={batch_name}")
+    parsed.unpersist()
     return clean
 
 
