@@ -117,6 +117,7 @@ def window_manifest(
     child is skipped; else ``delete``.  Children of a parent that is not deleted skip.
     """
     keys = parents.select(pk, *compare)
+    versions = parents.select(pk, F.col(compare[-1]).alias("version"))
     copies = parent_archive.select(pk, *[F.col(c).alias(f"_a_{c}") for c in compare]).distinct()
     same = None
     for c in compare:
@@ -142,7 +143,10 @@ def window_manifest(
     kids = kids.join(par.select(pk, F.col("action").alias("_parent_action")), pk, "inner").withColumn(
         "action", F.when(F.col("_kid_ok") & (F.col("_parent_action") == DELETE), DELETE).otherwise(SKIP)
     )
-    return manifest_rows(par, kids, pk, child_key, parent_table, child_table)
+    rows = manifest_rows(par, kids, pk, child_key, parent_table, child_table)
+    return rows.join(versions, pk, "left").withColumn(
+        "version", F.when(F.col("table_name") == parent_table, F.col("version"))
+    ).select("table_name", "row_key", pk, "action", "version")
 
 
 def manifest_rows(parents: DataFrame, children: DataFrame, pk: str, child_key: str, parent_table: str, child_table: str) -> DataFrame:
@@ -182,26 +186,25 @@ def remove_deleted(source: DataFrame, manifest: DataFrame, table_name: str, key:
 
 
 def apply_deletes(
-    manifest: DataFrame,
-    table_name: str,
+    rows: DataFrame,
     connect: Callable[[], object],
     delete_sql: str,
-    params: list[str],
     batch_size: int = 500,
 ) -> int:
-    """Delete a manifest's ``delete`` rows of one table through a DB-API connection.
+    """Run ``delete_sql`` once per row of ``rows`` through DB-API connections.
 
-    Keys are range-partitioned and walked in ascending order; every task opens its own
+    ``rows`` holds the statement's parameters in order, the key first.  Keys are
+    range-partitioned and walked in ascending order; every task opens its own
     connection from ``connect`` and commits one transaction per batch of at most
-    ``batch_size`` keys.  ``delete_sql`` carries the guards (date recheck, unchanged
-    version) as parameters named in ``params``.  A retry re-runs the same deletes,
-    which match nothing the second time, so a crash loses and duplicates nothing.
-    Returns the number of source rows deleted.
+    ``batch_size`` rows.  The statement carries the guards (date recheck, unchanged
+    version).  A retry re-runs the same deletes, which match nothing the second time,
+    so a crash between batches loses and duplicates nothing.  Returns the number of
+    source rows deleted.
     """
-    rows = manifest.where((F.col("table_name") == table_name) & (F.col("action") == DELETE)).select(*params)
-    n = max(1, int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ordered = rows.repartitionByRange(n, params[0]).sortWithinPartitions(params[0])
-    acc = manifest.sparkSession.sparkContext.accumulator(0)
+    key = rows.columns[0]
+    n = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ordered = rows.repartitionByRange(n, key).sortWithinPartitions(key)
+    acc = rows.sparkSession.sparkContext.accumulator(0)
 
     def run(partition):
         conn = None
