@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from coldkeep.functions.columns import canonical, money_sum
 from coldkeep.operators.dedup import latest_per_key
+from coldkeep.operators.verify import restrict_to_keys
 
 # Largest table this library will broadcast to every executor, in rows.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -91,7 +92,7 @@ def lifecycle_classify(orders: DataFrame, archive: DataFrame, cutoff: datetime,
     archived and their grace period has passed.
     """
     terminal = canonical("status").isin("CLOSED", "CANCELLED") & F.col("closed_at_utc").isNotNull()
-    archived = archive.select("order_id").distinct().withColumn("_arc", F.lit(True))
+    archived = restrict_to_keys(archive.select("order_id"), orders, "order_id").distinct().withColumn("_arc", F.lit(True))
     o = orders.select("order_id", "status", "closed_at_utc").join(archived, "order_id", "left")
     closed = F.col("closed_at_utc")
     state = (
@@ -200,9 +201,11 @@ def guarded_manifest(
     )
     held = held_customers(holds, entity, as_of).withColumn("_hold", F.lit(True))
     first_pub = ledger.where(F.col("status") == "PUBLISHED").groupBy("archive_batch_id").agg(F.min("updated_at").alias("_pub"))
-    copies = archive.select(
-        "order_id", F.col("amount").alias("_a_amount"), F.col("updated_at_utc").alias("_a_upd"), "archive_batch_id"
-    ).join(first_pub, "archive_batch_id", "left")
+    copies = (
+        restrict_to_keys(archive.select("order_id", "amount", "updated_at_utc", "archive_batch_id"), eligible, "order_id")
+        .select("order_id", F.col("amount").alias("_a_amount"), F.col("updated_at_utc").alias("_a_upd"), "archive_batch_id")
+        .join(first_pub, "archive_batch_id", "left")
+    )
     joined = eligible.join(copies, "order_id", "left")
     equal = F.col("amount").eqNullSafe(F.col("_a_amount")) & F.col("updated_at_utc").eqNullSafe(F.col("_a_upd"))
     per_order = joined.groupBy("order_id", "customer_id", "updated_at_utc").agg(

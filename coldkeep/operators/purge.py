@@ -14,13 +14,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldkeep.functions.windows import on_or_before
+from coldkeep.operators.verify import restrict_to_keys
 
 REMOVE, SKIP, DELETE, CONFLICT = "remove", "skip", "delete", "conflict"
 
 
 def archived_flag(keys: DataFrame, archive: DataFrame, key: str, flag: str = "_archived") -> DataFrame:
-    """``keys`` with a boolean telling whether the archive holds the key."""
-    present = archive.select(key).distinct().withColumn(flag, F.lit(True))
+    """``keys`` with a boolean telling whether the archive holds the key.
+
+    The archive is restricted to the candidate keys first (a semi join the optimizer
+    can broadcast when the candidates are few), then deduplicated.
+    """
+    present = restrict_to_keys(archive.select(key), keys, key).distinct().withColumn(flag, F.lit(True))
     return keys.join(present, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
@@ -118,7 +123,7 @@ def window_manifest(
     """
     keys = parents.select(pk, *compare)
     versions = parents.select(pk, F.col(compare[-1]).alias("version"))
-    copies = parent_archive.select(pk, *[F.col(c).alias(f"_a_{c}") for c in compare]).distinct()
+    copies = restrict_to_keys(parent_archive.select(pk, *compare), keys, pk).select(pk, *[F.col(c).alias(f"_a_{c}") for c in compare]).distinct()
     same = None
     for c in compare:
         term = F.col(c).eqNullSafe(F.col(f"_a_{c}"))
@@ -129,7 +134,7 @@ def window_manifest(
         .agg(F.count(F.col(f"_a_{compare[0]}")).alias("_copies"), F.max(F.coalesce(same, F.lit(False))).alias("_equal"))
     )
     kids = children.select(*child_columns).join(parents.select(F.col(pk).alias(fk)), fk, "left_semi")
-    archived_rows = child_archive.select(*child_columns).distinct().withColumn("_c_arc", F.lit(True))
+    archived_rows = restrict_to_keys(child_archive.select(*child_columns), kids, fk).distinct().withColumn("_c_arc", F.lit(True))
     kids = kids.join(archived_rows, child_columns, "left").withColumn("_kid_ok", F.coalesce(F.col("_c_arc"), F.lit(False)))
     if fk != pk:
         kids = kids.withColumnRenamed(fk, pk)

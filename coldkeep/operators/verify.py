@@ -25,9 +25,25 @@ def control_totals(df: DataFrame, key: str, amount: str | None, date_col: str |
     return df.agg(*aggs)
 
 
+def restrict_to_keys(big: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``big`` whose ``key`` occurs in ``keys``.
+
+    ``big`` is the streamed side of a semi join, so when the key set is small (one
+    window of the source) adaptive execution broadcasts it and the big table is only
+    scanned and filtered, never shuffled.
+    """
+    return big.join(keys.select(key).distinct(), key, "left_semi")
+
+
 def missing_keys(source: DataFrame, archive: DataFrame, key: str) -> DataFrame:
-    """Distinct source keys with no archive row; any one blocks a purge."""
-    return source.select(key).distinct().join(archive.select(key), key, "left_anti")
+    """Distinct source keys with no archive row; any one blocks a purge.
+
+    The archive is first restricted to the source's keys, so the anti join runs
+    against the (small) set of archived source keys instead of the whole archive.
+    """
+    keys = source.select(key).distinct()
+    present = restrict_to_keys(archive.select(key), keys, key)
+    return keys.join(present, key, "left_anti")
 
 
 def verify_cutoff(source: DataFrame, archive: DataFrame, key: str, amount: str, date_col: str, cutoff: datetime) -> DataFrame:
@@ -120,7 +136,7 @@ def row_mismatches(source: DataFrame, archive: DataFrame, key: str, columns: lis
     archive is joined on the key only and copies are compared row by row, so equal
     counts or offsetting amounts cannot hide a difference.
     """
-    arc = archive.select(*columns).distinct()
+    arc = restrict_to_keys(archive.select(*columns), source, key).distinct()
     renamed = arc.select(*[F.col(c).alias(f"_a_{c}") for c in columns])
     joined = source.select(*columns).join(renamed, F.col(key) == F.col(f"_a_{key}"), "left")
     same = None
@@ -139,7 +155,8 @@ def row_mismatches(source: DataFrame, archive: DataFrame, key: str, columns: lis
 def child_row_diff(children: DataFrame, parents: DataFrame, child_archive: DataFrame, fk: str, pk: str, columns: list[str]) -> DataFrame:
     """Children of ``parents`` with no identical row in the child archive."""
     mine = children.join(parents.select(F.col(pk).alias(fk)), fk, "left_semi")
-    return mine.join(child_archive.select(*columns), columns, "left_anti")
+    archived = restrict_to_keys(child_archive.select(*columns), mine, fk)
+    return mine.join(archived, columns, "left_anti")
 
 
 def tagged_totals(
