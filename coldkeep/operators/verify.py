@@ -35,6 +35,44 @@ def restrict_to_keys(big: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return big.join(keys.select(key).distinct(), key, "left_semi")
 
 
+def comparison_projection(df: DataFrame, key: str, checksum: str | None) -> DataFrame:
+    """Key as text and checksum as ``decimal(28,6)``, so both sides compare alike."""
+    cols = [F.col(key).cast("string").alias(key)]
+    if checksum:
+        cols.append(F.col(checksum).cast("decimal(28,6)").alias(checksum))
+    return df.select(*cols)
+
+
+def row_checksum(columns: list[str]):
+    """A per-row checksum an independent engine can repeat: the first 15 hex digits of
+    the MD5 of the row's text (nulls written as ``\\N``) as ``decimal(38,0)``."""
+    text = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("\\N")) for c in columns])
+    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("decimal(38,0)")
+
+
+def checksum_totals(df: DataFrame, columns: list[str]) -> DataFrame:
+    """One row: row count and the sum of row checksums, equal on both sides only when
+    the multisets of rows are equal (up to hash collisions)."""
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(row_checksum(columns)), F.lit(0)).cast("decimal(38,0)").alias("checksum"))
+
+
+def archived_keys(archive: DataFrame, key: str, date_col: str, cutoff, limit: int | None = None) -> DataFrame:
+    """Distinct non-null archived keys within the cutoff.
+
+    ``limit`` is an optional safety check for callers that must hold the set in one
+    place: above it the call fails instead of truncating.
+    """
+    keys = archive.where(F.col(date_col) <= F.lit(cutoff)).select(key).dropna().distinct()
+    if limit is not None and keys.limit(limit + 1).count() > limit:
+        raise ValueError(f"more than {limit} archived keys")
+    return keys
+
+
+def batch_dedup(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One arbitrary row per key within one batch; pipelines use a versioned dedup."""
+    return df.dropDuplicates(keys)
+
+
 def missing_keys(source: DataFrame, archive: DataFrame, key: str) -> DataFrame:
     """Distinct source keys with no archive row; any one blocks a purge.
 

@@ -20,8 +20,10 @@ from coldkeep.operators import ledger as ledger_ops
 from coldkeep.operators import selection
 from coldkeep.operators.publish import merge_publish
 from coldkeep.session import path_exists
+from coldkeep.sources.archive import landing_scan
 from coldkeep.sources.schemas import (
     ARCHIVE_LEDGER,
+    PURCHASE_ORDERS,
     LEDGER_COLUMNS,
     ORDER_ARCHIVE,
     ORDER_ARCHIVE_COLUMNS,
@@ -105,6 +107,11 @@ def record_batch(
     return record
 
 
+def full_load(orders: DataFrame, date_col: str, cutoff: datetime, landing: str) -> None:
+    """One-time copy of rows closed at or before ``cutoff`` to unpartitioned GZIP Parquet."""
+    selection.retention_filter(orders, date_col, cutoff).write.mode("overwrite").option("compression", "gzip").parquet(landing)
+
+
 def bootstrap(
     spark: SparkSession,
     orders: DataFrame,
@@ -122,9 +129,13 @@ def bootstrap(
     """
     window = TimeWindow(None, cutoff)
     batch_id = spark.range(1).select(ledger_ops.batch_id(source_system, entity, None, cutoff)).first()[0]
-    parents = selection.with_day_partitions(selection.retention_filter(orders, "closed_at_utc", cutoff), "closed_at_utc")
     done = read_ledger(spark, paths.ledger).where((F.col("archive_batch_id") == batch_id) & (F.col("status") == "PUBLISHED"))
     if done.limit(1).count() == 0:
+        landing = f"{paths.raw}/landing/archive_batch_id={batch_id}"
+        if not path_exists(spark, f"{landing}/_SUCCESS"):
+            full_load(orders, "closed_at_utc", cutoff, landing)
+        loaded = landing_scan(spark, landing, "closed_at_utc", PURCHASE_ORDERS)
+        parents = selection.with_day_partitions(loaded, "closed_at_utc")
         children = selection.children_of(lines, parents, "order_id", "order_id", "closed_at_utc")
         publish_batch(spark, parents, children, batch_id, paths)
         record_batch(spark, parents, paths, source_system, entity, window, "PUBLISHED", as_of)

@@ -57,3 +57,16 @@ def partition_files(spark: SparkSession, path: str, partition_filter=None) -> Da
 def file_stats(df: DataFrame) -> DataFrame:
     """Attach the stored file's path and size to every row (``_metadata``)."""
     return df.withColumns({"_file": F.col("_metadata.file_path"), "_file_size": F.col("_metadata.file_size")})
+
+
+def landing_scan(spark: SparkSession, path: str, date_col: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a landing folder of Parquet files at any depth (one per load batch).
+
+    Landing files are not partitioned, so the recursive lookup is safe here; a
+    missing date column is an error rather than rows that silently never qualify.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true")
+    df = reader.schema(schema).parquet(path) if schema is not None else reader.parquet(path)
+    if date_col not in df.columns:
+        raise ValueError(f"landing data at {path} has no column {date_col}")
+    return df
