@@ -104,4 +104,8 @@ def adhoc_archive_sql(
     t.order_archive.createOrReplaceTempView("order_archive")
     t.order_line_archive.createOrReplaceTempView("order_line_archive")
     path = f"{run_folder(spark, 'adhoc_archive_sql')}/result"
-    return maintenance.run_sql(spark, sql, path, args if args is not None else {"first_year": "2023", "last_year": "2026"})
+    try:
+        return maintenance.run_sql(spark, sql, path, args if args is not None else {"first_year": "2023", "last_year": "2026"})
+    finally:
+        spark.catalog.dropTempView("order_archive")
+        spark.catalog.dropTempView("order_line_archive")

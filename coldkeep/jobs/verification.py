@@ -86,3 +86,12 @@ def child_coverage(spark: SparkSession, folder: str, lo: str = WINDOW[0], hi: st
     return verify.child_coverage(
         _window_parents(t, lo, hi), t.order_lines, archive_parents, t.order_line_archive, "order_id", "order_id", "closed_at_utc"
     )
+
+
+def window_checksum_gate(spark: SparkSession, folder: str, lo: str = WINDOW[0], hi: str = WINDOW[1]) -> DataFrame:
+    """Per closing day of a window, source and archive row checksums, flagged."""
+    use_utc(spark)
+    t = Tables(spark, folder)
+    window = TimeWindow.of(lo, hi)
+    archive = selection.window_filter(t.order_archive, "closed_at_utc", window)
+    return verify.checksum_gate(_window_parents(t, lo, hi), archive, "order_id", ORDER_COLUMNS, "closed_at_utc")

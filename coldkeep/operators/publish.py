@@ -10,6 +10,9 @@ same batch produces the same days.
 
 from __future__ import annotations
 
+import uuid
+from typing import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +35,7 @@ def write_days(df: DataFrame, path: str, mode: str = "overwrite", dynamic: bool
     rest = [c for c in df.columns if c not in PARTITIONS][:2]
     laid_out = df.repartitionByRange(n, *PARTITIONS, *rest).sortWithinPartitions(*PARTITIONS)
     writer = laid_out.write.mode(mode).partitionBy(*PARTITIONS)
-    if dynamic and mode == "overwrite":
+    if mode == "overwrite" and dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
@@ -87,10 +90,11 @@ def merge_publish(
         # Nothing is stored yet, so nothing can be lost: write the batch in place.
         write_days(batch, target, mode="overwrite", dynamic=True)
         return sorted(days)
-    write_days(merged, staging, mode="overwrite", dynamic=False)
+    staging = fresh(staging)
+    write_days(merged, staging, mode="errorifexists", dynamic=False)
     staged = spark.read.schema(schema).parquet(staging)
     write_days(staged, target, mode="overwrite", dynamic=True)
-    drop_empty_days(spark, target, days_list, staged)
+    clear_days(spark, target, schema, emptied_days(days_list, staged))
     return days_list
 
 
@@ -123,10 +127,11 @@ def merge_publish_latest(
     winners = latest_per_key(old.unionByName(batch), keys, order)
     days = sorted(set(touched_days(old)) | set(touched_days(winners)))
     kept = existing.where(days_filter(days)).join(batch_keys, keys, "left_anti")
-    write_days(kept.unionByName(winners), staging, mode="overwrite", dynamic=False)
+    staging = fresh(staging)
+    write_days(kept.unionByName(winners), staging, mode="errorifexists", dynamic=False)
     staged = spark.read.schema(schema).parquet(staging)
     write_days(staged, target, mode="overwrite", dynamic=True)
-    drop_empty_days(spark, target, days, staged)
+    clear_days(spark, target, schema, emptied_days(days, staged))
     return days
 
 
@@ -144,23 +149,63 @@ def append_new(df: DataFrame, target: str, schema: T.StructType, keys: list[str]
     return n
 
 
-def drop_empty_days(spark: SparkSession, target: str, days: list[tuple[str, str, str]], survivors: DataFrame) -> list[str]:
-    """Delete the folders of ``days`` that keep no rows after a rewrite.
+def clear_days(spark: SparkSession, target: str, schema: T.StructType, days: list[tuple[str, str, str]]) -> list[tuple[str, str, str]]:
+    """Replace the listed day partitions of ``target`` with no rows.
 
     A dynamic overwrite leaves a partition alone when no row is written to it, so an
-    emptied day has to be removed explicitly.  Only folders under ``target`` that
-    this library wrote are removed.
+    emptied day is overwritten explicitly: ``INSERT OVERWRITE ... PARTITION (...)``
+    with a static partition and an empty query, through a temporary external table
+    over ``target`` (dropping it keeps the data).
     """
+    if not days:
+        return []
+    name = f"coldkeep_clear_{uuid.uuid4().hex[:12]}"
+    data_fields = [f for f in schema.fields if f.name not in PARTITIONS]
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    empty = f"{name}_rows"
+    spark.createDataFrame([], T.StructType(data_fields)).createOrReplaceTempView(empty)
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (year, month, day) LOCATION '{target}'")
+    try:
+        select = ", ".join(f"`{f.name}`" for f in data_fields)
+        for y, m, d in days:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (year='{y}', month='{m}', day='{d}') SELECT {select} FROM {empty}")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.dropTempView(empty)
+    return days
+
+
+def emptied_days(days: list[tuple[str, str, str]], survivors: DataFrame) -> list[tuple[str, str, str]]:
+    """The listed days that keep no row in ``survivors`` (a bounded, calendar-sized list)."""
     kept = {tuple(r) for r in survivors.select(*PARTITIONS).distinct().collect()}
-    removed = []
+    return [d for d in days if tuple(d) not in kept]
+
+
+def fresh(path: str) -> str:
+    """A new, unused folder under ``path`` for data staged by this run."""
+    return f"{path.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+
+
+def completed_attempt(spark: SparkSession, base: str) -> str | None:
+    """The folder of an earlier attempt under ``base`` that finished writing, if any."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for y, m, d in days:
-        if (y, m, d) in kept:
-            continue
-        p = jvm.org.apache.hadoop.fs.Path(f"{target}/year={y}/month={m}/day={d}")
-        fs = p.getFileSystem(conf)
-        if fs.exists(p):
-            fs.delete(p, True)
-            removed.append(f"year={y}/month={m}/day={d}")
-    return removed
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    if not found:
+        return None
+    return sorted(str(f.getPath().getParent().toString()) for f in found)[0]
+
+
+def write_once(spark: SparkSession, base: str, write: Callable[[str], None]) -> str:
+    """Write a batch's immutable copy once: reuse a finished attempt, else write a new one.
+
+    An interrupted attempt is left where it is and ignored; nothing is deleted.
+    Returns the folder holding the finished copy.
+    """
+    done = completed_attempt(spark, base)
+    if done is not None:
+        return done
+    path = f"{base.rstrip('/')}/attempt={uuid.uuid4().hex[:12]}"
+    write(path)
+    return path

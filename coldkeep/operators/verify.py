@@ -10,6 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coldkeep.functions.columns import TOTAL, canonical, money_sum
 from coldkeep.functions.windows import on_or_before
@@ -43,17 +44,55 @@ def comparison_projection(df: DataFrame, key: str, checksum: str | None) -> Data
     return df.select(*cols)
 
 
-def row_checksum(columns: list[str]):
+def row_checksum(df: DataFrame, columns: list[str]):
     """A per-row checksum an independent engine can repeat: the first 15 hex digits of
-    the MD5 of the row's text (nulls written as ``\\N``) as ``decimal(38,0)``."""
-    text = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("\\N")) for c in columns])
-    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("decimal(38,0)")
+    the MD5 of the row's text as ``decimal(38,0)``.
+
+    Timestamps enter as epoch microseconds (no zone or format ambiguity), other values
+    as their text, nulls as ``\\N``.
+    """
+    kinds = {f.name: f.dataType for f in df.schema.fields}
+
+    def text(c):
+        col = F.unix_micros(F.col(c)) if isinstance(kinds[c], T.TimestampType) else F.col(c)
+        return F.coalesce(col.cast("string"), F.lit("\\N"))
+
+    digest = F.md5(F.concat_ws("|", *[text(c) for c in columns]))
+    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("decimal(38,0)")
 
 
 def checksum_totals(df: DataFrame, columns: list[str]) -> DataFrame:
     """One row: row count and the sum of row checksums, equal on both sides only when
     the multisets of rows are equal (up to hash collisions)."""
-    return df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(row_checksum(columns)), F.lit(0)).cast("decimal(38,0)").alias("checksum"))
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(row_checksum(df, columns)), F.lit(0)).cast("decimal(38,0)").alias("checksum"))
+
+
+def checksum_gate(source: DataFrame, archive: DataFrame, key: str, columns: list[str], date_col: str) -> DataFrame:
+    """Per closing day, row counts and summed row checksums of the source and of the
+    distinct archived rows, in one shuffle; ``matched`` only when both agree.
+
+    Exact archive copies count once, so a replayed load does not fail the gate, but a
+    changed column, a missing row or offsetting amount changes do.  A day that fails
+    can be re-archived and re-checked alone.
+    """
+    arc = restrict_to_keys(archive.select(*columns), source, key).distinct()
+
+    def side(df, is_source):
+        return df.select(
+            F.to_date(date_col).alias("closed_date"),
+            F.lit(1 if is_source else 0).alias("_s"),
+            row_checksum(df, columns).alias("_h"),
+        )
+
+    both = side(source.select(*columns), True).unionByName(side(arc, False))
+    out = both.groupBy("closed_date").agg(
+        F.sum("_s").cast("bigint").alias("source_rows"),
+        F.sum(1 - F.col("_s")).cast("bigint").alias("archive_rows"),
+        F.coalesce(F.sum(F.when(F.col("_s") == 1, F.col("_h"))), F.lit(0)).cast("decimal(38,0)").alias("source_checksum"),
+        F.coalesce(F.sum(F.when(F.col("_s") == 0, F.col("_h"))), F.lit(0)).cast("decimal(38,0)").alias("archive_checksum"),
+    )
+    matched = (F.col("source_rows") == F.col("archive_rows")) & (F.col("source_checksum") == F.col("archive_checksum"))
+    return out.withColumn("matched", matched)
 
 
 def archived_keys(archive: DataFrame, key: str, date_col: str, cutoff, limit: int | None = None) -> DataFrame:

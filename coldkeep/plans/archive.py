@@ -18,7 +18,7 @@ from coldkeep.functions.columns import collected
 from coldkeep.functions.windows import TimeWindow
 from coldkeep.operators import ledger as ledger_ops
 from coldkeep.operators import selection
-from coldkeep.operators.publish import merge_publish
+from coldkeep.operators.publish import completed_attempt, merge_publish, write_once
 from coldkeep.session import path_exists
 from coldkeep.sources.archive import landing_scan
 from coldkeep.sources.schemas import (
@@ -59,6 +59,10 @@ def append_ledger(rows: DataFrame, path: str) -> None:
     rows.select(*LEDGER_COLUMNS).write.mode("append").parquet(path)
 
 
+def raw_path(paths: ArchivePaths, batch_id: str, table: str) -> str:
+    return f"{paths.raw}/archive_batch_id={batch_id}/{table}"
+
+
 def publish_batch(
     spark: SparkSession,
     parents: DataFrame,
@@ -72,11 +76,9 @@ def publish_batch(
     their parent's.  A rerun of the same batch rewrites the same raw copy and merges
     the same rows, so it adds nothing.
     """
-    raw_parents = f"{paths.raw}/archive_batch_id={batch_id}/parents"
-    raw_children = f"{paths.raw}/archive_batch_id={batch_id}/children"
     stamped = parents.withColumn("archive_batch_id", F.lit(batch_id)).select(*ORDER_ARCHIVE_COLUMNS)
-    stamped.write.mode("overwrite").parquet(raw_parents)
-    children.select(*ORDER_LINE_ARCHIVE_COLUMNS).write.mode("overwrite").parquet(raw_children)
+    raw_parents = write_once(spark, raw_path(paths, batch_id, "parents"), stamped.write.parquet)
+    raw_children = write_once(spark, raw_path(paths, batch_id, "children"), children.select(*ORDER_LINE_ARCHIVE_COLUMNS).write.parquet)
     merge_publish(
         spark, spark.read.schema(ORDER_ARCHIVE).parquet(raw_parents), paths.parents, ORDER_ARCHIVE, ["order_id"], f"{paths.staging}/{batch_id}/parents"
     )
@@ -107,9 +109,13 @@ def record_batch(
     return record
 
 
-def full_load(orders: DataFrame, date_col: str, cutoff: datetime, landing: str) -> None:
-    """One-time copy of rows closed at or before ``cutoff`` to unpartitioned GZIP Parquet."""
-    selection.retention_filter(orders, date_col, cutoff).write.mode("overwrite").option("compression", "gzip").parquet(landing)
+def full_load(spark: SparkSession, orders: DataFrame, date_col: str, cutoff: datetime, landing: str) -> str:
+    """One-time copy of rows closed at or before ``cutoff`` to unpartitioned GZIP Parquet.
+
+    A finished load is never replayed: a rerun reuses the completed copy.
+    """
+    rows = selection.retention_filter(orders, date_col, cutoff)
+    return write_once(spark, landing, rows.write.option("compression", "gzip").parquet)
 
 
 def bootstrap(
@@ -131,9 +137,7 @@ def bootstrap(
     batch_id = spark.range(1).select(ledger_ops.batch_id(source_system, entity, None, cutoff)).first()[0]
     done = read_ledger(spark, paths.ledger).where((F.col("archive_batch_id") == batch_id) & (F.col("status") == "PUBLISHED"))
     if done.limit(1).count() == 0:
-        landing = f"{paths.raw}/landing/archive_batch_id={batch_id}"
-        if not path_exists(spark, f"{landing}/_SUCCESS"):
-            full_load(orders, "closed_at_utc", cutoff, landing)
+        landing = full_load(spark, orders, "closed_at_utc", cutoff, f"{paths.raw}/landing/archive_batch_id={batch_id}")
         loaded = landing_scan(spark, landing, "closed_at_utc", PURCHASE_ORDERS)
         parents = selection.with_day_partitions(loaded, "closed_at_utc")
         children = selection.children_of(lines, parents, "order_id", "order_id", "closed_at_utc")
@@ -172,7 +176,8 @@ def daily_window(
     children = selection.children_of(lines, parents, "order_id", "order_id", "closed_at_utc")
     publish_batch(spark, parents, children, batch_id, paths)
     record_batch(spark, parents, paths, source_system, entity, window, "PUBLISHED", as_of)
-    return spark.read.schema(ORDER_ARCHIVE).parquet(f"{paths.raw}/archive_batch_id={batch_id}/parents").select(*cols)
+    raw = completed_attempt(spark, raw_path(paths, batch_id, "parents"))
+    return spark.read.schema(ORDER_ARCHIVE).parquet(raw).select(*cols)
 
 
 def publish_orders(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coldkeep.operators import changes
-from coldkeep.operators.publish import merge_publish_latest
+from coldkeep.operators.publish import merge_publish_latest, write_once
 from coldkeep.session import path_exists
 from coldkeep.sources.exports import ITEM_KEY
 
@@ -69,13 +69,12 @@ def pending_lines(spark: SparkSession, lines: DataFrame, ledger_path: str) -> Da
 def ingest_batch(spark: SparkSession, lines: DataFrame, paths: IngestPaths, as_of: datetime, batch_name: str = "batch") -> DataFrame:
     """Ingest one set of export lines; returns the exports recorded in the ledger.
 
-    Quarantine and ledger rows of the set go to folders named after ``batch_name``
-    and are overwritten, so replaying the same set (a retried micro-batch) leaves one
-    copy of each.
+    Quarantine and ledger rows of the set are written once per ``batch_name``, so
+    replaying the same set (a retried micro-batch) leaves one copy of each.
     """
     parsed = changes.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     good, bad = changes.split_lines(lines, parsed)
-    bad.write.mode("overwrite").partitionBy("reason").parquet(f"{paths.quarantine}/batch={batch_name}")
+    write_once(spark, f"{paths.quarantine}/batch={batch_name}", bad.write.partitionBy("reason").parquet)
     winners = changes.current_versions(good.drop("_image", "source_table", "export_id"))
     curated = changes.with_business_day(winners).select(*[f.name for f in CURATED_FIELDS])
     merge_publish_latest(spark, curated, paths.curated, CURATED, ITEM_KEY, changes.VERSION_ORDER, f"{paths.staging}/{batch_name}")
@@ -85,7 +84,7 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, paths: IngestPaths, as_o
         .join(bad.select("source_table", "export_id").distinct(), ["source_table", "export_id"], "left_anti")
         .withColumn("ingested_at", F.lit(as_of))
     )
-    clean.write.mode("overwrite").parquet(f"{paths.ledger}/batch={batch_name}")
+    write_once(spark, f"{paths.ledger}/batch={batch_name}", clean.write.parquet)
     parsed.unpersist()
     return clean
 

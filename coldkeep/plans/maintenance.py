@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from coldkeep.functions.windows import TimeWindow, day_partition_filter
 from coldkeep.operators import governance, reports
-from coldkeep.operators.publish import PARTITIONS, days_filter, drop_empty_days, touched_days, write_days
+from coldkeep.operators.publish import PARTITIONS, clear_days, days_filter, emptied_days, fresh, touched_days, write_days
 from coldkeep.session import path_exists
 from coldkeep.sources.archive import partition_files
 
@@ -48,15 +48,16 @@ def expire(
     expired = (F.col("closed_at_utc") < F.lit(limit)) & F.col("_hold").isNull()
     cols = archive.columns
     audit = flagged.where(expired).select(*cols)
-    audit.select("order_id", "archive_batch_id", "year", "month", "day").write.mode("overwrite").parquet(audit_path)
+    audit.select("order_id", "archive_batch_id", "year", "month", "day").write.mode("errorifexists").parquet(audit_path)
     audited = spark.read.parquet(audit_path)
     days = touched_days(audited)
     if days:
         survivors = flagged.where(days_filter(days)).where(~expired | expired.isNull()).select(*cols)
-        write_days(survivors, staging, mode="overwrite", dynamic=False)
+        staging = fresh(staging)
+        write_days(survivors, staging, mode="errorifexists", dynamic=False)
         staged = spark.read.schema(schema).parquet(staging)
         write_days(staged, archive_path, mode="overwrite", dynamic=True)
-        drop_empty_days(spark, archive_path, days, staged)
+        clear_days(spark, archive_path, schema, emptied_days(days, staged))
     return audited
 
 
@@ -102,7 +103,8 @@ def compact(spark: SparkSession, path: str, schema: T.StructType, staging: str,
     data = spark.read.schema(schema).parquet(path).join(F.broadcast(buckets), PARTITIONS, "inner")
     spread = data.withColumn("_bucket", F.pmod(F.hash(*[F.col(c) for c in schema.fieldNames()]), F.col("_n")))
     laid = spread.repartition(*PARTITIONS, "_bucket").drop("_n", "_bucket").select(*schema.fieldNames())
-    laid.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(staging)
+    staging = fresh(staging)
+    laid.write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(staging)
     staged = spark.read.schema(schema).parquet(staging)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(path)
     after = file_report(spark, path, target_bytes // 4).withColumn("phase", F.lit("after"))
@@ -120,10 +122,12 @@ def register_table(spark: SparkSession, name: str, path: str, schema: T.StructTy
     Returns one row per registered partition.
     """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (year, month, day) LOCATION '{path}'")
-    spark.catalog.recoverPartitions(name)
-    return spark.sql(f"SHOW PARTITIONS {name}").select(F.lit(name).alias("table_name"), "partition")
+    qualified = name if "." in name else f"spark_catalog.default.{name}"
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.sql(f"CREATE TABLE {qualified} ({cols}) USING parquet PARTITIONED BY (year, month, day) LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+    short = name.split(".")[-1]
+    return spark.sql(f"SHOW PARTITIONS {qualified}").select(F.lit(short).alias("table_name"), "partition")
 
 
 def scan_budget(spark: SparkSession, path: str, window: TimeWindow, max_bytes: int) -> DataFrame:
@@ -175,7 +179,7 @@ def run_sql(spark: SparkSession, sql: str, result_path: str, args: dict | None =
     spark.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")
     try:
         result = spark.sql(sql, args or {})
-        result.write.mode("overwrite").format(fmt).option("header", "true").save(result_path)
+        result.write.mode("errorifexists").format(fmt).option("header", "true").save(result_path)
     finally:
         spark.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "false")
     reader = spark.read.format(fmt)

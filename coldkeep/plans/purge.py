@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldkeep.operators import purge, verify
-from coldkeep.session import path_exists
+from coldkeep.operators.publish import write_once
 
 
 class VerificationFailed(RuntimeError):
@@ -33,9 +33,7 @@ class PurgeResult:
 
 def store_manifest(spark: SparkSession, manifest: DataFrame, path: str) -> DataFrame:
     """Write the manifest once; a retry reuses the stored copy instead of recomputing it."""
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        manifest.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_once(spark, path, manifest.write.parquet))
 
 
 def apply_cutoff_purge(
