@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -76,7 +76,3 @@ def month_partition_filter(first: tuple[str, str], last: tuple[str, str]) -> Col
     lo_text, hi_text = f"{first[0]}-{first[1]}", f"{last[0]}-{last[1]}"
     coarse = F.col("year").between(first[0], last[0])
     return coarse & F.concat_ws("-", "year", "month").between(lo_text, hi_text)
-
-
-def days_between(first: date, last: date) -> list[date]:
-    return [first + timedelta(days=i) for i in range((last - first).days + 1)]

@@ -114,18 +114,16 @@ def archive_backlog(orders: DataFrame, archive: DataFrame, cutoff: datetime) ->
     )
 
 
-def expired_rows(archive: DataFrame, holds: DataFrame, entity: str, as_of: datetime, retention_years: int) -> tuple[DataFrame, DataFrame]:
+def expired_rows(archive: DataFrame, holds: DataFrame, entity: str, as_of: datetime, limit: datetime) -> tuple[DataFrame, DataFrame]:
     """Split the archive into expired rows (the audit) and survivors.
 
-    Rows closed before ``as_of`` minus ``retention_years`` calendar years expire
-    unless their customer is under a hold active at ``as_of`` covering ``entity``.
+    Rows closed before ``limit`` (``as_of`` minus the archive retention) expire unless
+    their customer is under a hold active at ``as_of`` covering ``entity``.  The held
+    customers are broadcast when their count is within the proven bound.
     """
-    limit = F.add_months(F.lit(as_of).cast("date"), -12 * retention_years).cast("timestamp")
-    held = held_customers(holds, entity, as_of)
-    flagged = archive.withColumn("_cust", canonical("customer_id")).join(
-        held.withColumn("_hold", F.lit(True)), F.col("_cust") == F.col("_held"), "left"
-    )
-    expired = (F.col("closed_at_utc") < limit) & F.col("_hold").isNull()
+    held = bounded_broadcast(held_customers(holds, entity, as_of).withColumn("_hold", F.lit(True)))
+    flagged = archive.withColumn("_cust", canonical("customer_id")).join(held, F.col("_cust") == F.col("_held"), "left")
+    expired = (F.col("closed_at_utc") < F.lit(limit)) & F.col("_hold").isNull()
     cols = archive.columns
     return flagged.where(expired).select(*cols), flagged.where(~expired | expired.isNull()).select(*cols)
 
@@ -199,7 +197,7 @@ def guarded_manifest(
     eligible = orders.where(F.col("closed_at_utc").isNotNull() & (F.col("closed_at_utc") <= F.lit(cutoff))).select(
         "order_id", "customer_id", "amount", "updated_at_utc"
     )
-    held = held_customers(holds, entity, as_of).withColumn("_hold", F.lit(True))
+    held = bounded_broadcast(held_customers(holds, entity, as_of).withColumn("_hold", F.lit(True)))
     first_pub = ledger.where(F.col("status") == "PUBLISHED").groupBy("archive_batch_id").agg(F.min("updated_at").alias("_pub"))
     copies = (
         restrict_to_keys(archive.select("order_id", "amount", "updated_at_utc", "archive_batch_id"), eligible, "order_id")

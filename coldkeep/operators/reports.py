@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldkeep.functions.columns import MONEY, TOTAL, canonical, money_sum
+from coldkeep.functions.columns import MONEY, canonical, money_sum
 from coldkeep.operators.dedup import latest_per_key
 
 # Order in which archived copies of one key compete: newest source version first,
@@ -173,7 +173,3 @@ def canonical_envelope(
         F.lit(schema_version).cast("int").alias("schema_version"),
         F.lit(ingested_at).alias("ingested_at_utc"),
     )
-
-
-def with_total_type(df: DataFrame, *cols: str) -> DataFrame:
-    return df.withColumns({c: F.col(c).cast(TOTAL) for c in cols})

@@ -42,17 +42,12 @@ def expire(
     the archive changes, so a crash leaves a record of what was meant to go.
     """
     archive = spark.read.schema(schema).parquet(archive_path)
-    limit = years_before(as_of, retention_years)
-    held = governance.held_customers(holds, entity, as_of).withColumn("_hold", F.lit(True))
-    flagged = archive.withColumn("_c", F.upper(F.trim("customer_id"))).join(held, F.col("_c") == F.col("_held"), "left")
-    expired = (F.col("closed_at_utc") < F.lit(limit)) & F.col("_hold").isNull()
-    cols = archive.columns
-    audit = flagged.where(expired).select(*cols)
+    audit, survivors_all = governance.expired_rows(archive, holds, entity, as_of, years_before(as_of, retention_years))
     audit.select("order_id", "archive_batch_id", "year", "month", "day").write.mode("errorifexists").parquet(audit_path)
     audited = spark.read.parquet(audit_path)
     days = touched_days(audited)
     if days:
-        survivors = flagged.where(days_filter(days)).where(~expired | expired.isNull()).select(*cols)
+        survivors = survivors_all.where(days_filter(days))
         staging = fresh(staging)
         write_days(survivors, staging, mode="errorifexists", dynamic=False)
         staged = spark.read.schema(schema).parquet(staging)
