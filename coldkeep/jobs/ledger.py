@@ -45,3 +45,10 @@ def batch_count_check(spark: SparkSession, folder: str, entity: str = "orders")
     use_utc(spark)
     t = Tables(spark, folder)
     return ledger.batch_count_check(t.archive_ledger, t.order_archive, entity)
+
+
+def batch_control_totals_check(spark: SparkSession, folder: str, entity: str = "orders") -> DataFrame:
+    """Recorded row count and amount of each published batch against the archive."""
+    use_utc(spark)
+    t = Tables(spark, folder)
+    return ledger.control_totals_check(t.archive_ledger, t.order_archive, entity)

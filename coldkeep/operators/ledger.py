@@ -249,3 +249,41 @@ def batch_count_check(ledger: DataFrame, archive: DataFrame, entity: str) -> Dat
     out = published.join(reported, "archive_batch_id", "left").join(held, "archive_batch_id", "left")
     out = out.withColumn("archive_rows", F.coalesce(F.col("archive_rows"), F.lit(0)).cast("bigint"))
     return out.withColumn("matched", F.coalesce(F.col("reported_rows") == F.col("archive_rows"), F.lit(False)))
+
+
+def control_totals_check(ledger: DataFrame, archive: DataFrame, entity: str) -> DataFrame:
+    """Each published batch's recorded control totals against what the archive holds.
+
+    The recorded row count and amount sum come from the batch's latest ledger row that
+    carries them; the archive side counts and sums the rows stored under the batch id
+    (copies included), so a lost, replayed or altered row shows up as a difference.
+    """
+    mine = ledger.where(F.col("source_entity") == entity)
+    published = mine.where(F.col("status") == "PUBLISHED").select("archive_batch_id").distinct()
+    rows_text = F.try_element_at(F.col("control_totals"), F.lit("row_count"))
+    amount_text = F.try_element_at(F.col("control_totals"), F.lit("amount_sum"))
+    recorded = (
+        mine.where(rows_text.isNotNull() | amount_text.isNotNull())
+        .select(
+            "archive_batch_id",
+            rows_text.try_cast("bigint").alias("_rows"),
+            amount_text.try_cast(TOTAL).alias("_amount"),
+            F.struct("updated_at", status_rank(), rows_text.try_cast("bigint"), amount_text.try_cast(TOTAL)).alias("_order"),
+        )
+        .groupBy("archive_batch_id")
+        .agg(F.max_by(F.struct("_rows", "_amount"), "_order").alias("_r"))
+        .select("archive_batch_id", F.col("_r._rows").alias("reported_rows"), F.col("_r._amount").alias("reported_amount"))
+    )
+    held = archive.join(published, "archive_batch_id", "left_semi").groupBy("archive_batch_id").agg(
+        F.count(F.lit(1)).alias("archive_rows"), money_sum("amount").alias("archive_amount")
+    )
+    out = published.join(recorded, "archive_batch_id", "left").join(held, "archive_batch_id", "left")
+    out = out.select(
+        "archive_batch_id",
+        "reported_rows",
+        F.coalesce(F.col("archive_rows"), F.lit(0)).cast("bigint").alias("archive_rows"),
+        "reported_amount",
+        F.coalesce(F.col("archive_amount"), F.lit(0)).cast(TOTAL).alias("archive_amount"),
+    )
+    same = (F.col("reported_rows") == F.col("archive_rows")) & (F.col("reported_amount") == F.col("archive_amount"))
+    return out.withColumn("matched", F.coalesce(same, F.lit(False)))
