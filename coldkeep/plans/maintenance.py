@@ -171,12 +171,13 @@ def run_sql(spark: SparkSession, sql: str, result_path: str, args: dict | None =
     Double-quoted names are identifiers, as analysts write them elsewhere; parameters
     are bound by name, never pasted into the text.
     """
+    previous = spark.conf.get("spark.sql.ansi.doubleQuotedIdentifiers", "false")
     spark.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")
     try:
         result = spark.sql(sql, args or {})
         result.write.mode("errorifexists").format(fmt).option("header", "true").save(result_path)
     finally:
-        spark.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "false")
+        spark.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", previous)
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true").schema(result.schema)
