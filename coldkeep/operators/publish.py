@@ -82,7 +82,7 @@ def merge_publish(
     if exists:
         existing = spark.read.schema(schema).parquet(target)
         if relocate:
-            older = existing.join(batch.select(*keys).distinct(), keys, "left_semi")
+            older = existing.select(*keys, *PARTITIONS).join(batch.select(*keys).distinct(), keys, "left_semi")
             days |= set(touched_days(older))
         days_list = sorted(days)
         merged = merge_days(existing, batch, keys, days_list)
@@ -106,12 +106,17 @@ def merge_publish_latest(
     keys: list[str],
     order: list[str],
     staging: str,
+    fixed_day: bool = False,
 ) -> list[tuple[str, str, str]]:
     """Merge ``batch`` so every key keeps only its greatest version by ``order``.
 
     Stored copies of the batch's keys compete with the batch rows; the days holding
     either the old or the winning copy are rewritten through ``staging``, so a key
     whose business day moved keeps one row and a replayed batch changes nothing.
+    Old copies are located from the key and partition columns alone (a narrow
+    columnar scan), and full rows are read only for the days that hold them.  With
+    ``fixed_day`` a key's day never changes (it derives from the key), so only the
+    batch's own days are read.
     """
     from coldkeep.operators.dedup import latest_per_key
 
@@ -123,9 +128,13 @@ def merge_publish_latest(
         return touched_days(spark.read.schema(schema).parquet(target))
     existing = spark.read.schema(schema).parquet(target)
     batch_keys = batch.select(*keys).distinct()
-    old = existing.join(batch_keys, keys, "left_semi")
+    if fixed_day:
+        old_days = touched_days(batch)
+    else:
+        old_days = touched_days(existing.select(*keys, *PARTITIONS).join(batch_keys, keys, "left_semi"))
+    old = existing.where(days_filter(old_days)).join(batch_keys, keys, "left_semi")
     winners = latest_per_key(old.unionByName(batch), keys, order)
-    days = sorted(set(touched_days(old)) | set(touched_days(winners)))
+    days = sorted(set(old_days) | set(touched_days(winners)))
     kept = existing.where(days_filter(days)).join(batch_keys, keys, "left_anti")
     staging = fresh(staging)
     write_days(kept.unionByName(winners), staging, mode="errorifexists", dynamic=False)
