@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from coldkeep.functions.columns import collected
 from coldkeep.functions.windows import TimeWindow
+from coldkeep.operators import governance, selection
 from coldkeep.operators import ledger as ledger_ops
-from coldkeep.operators import selection
 from coldkeep.operators.publish import completed_attempt, merge_publish, write_once
 from coldkeep.session import path_exists
 from coldkeep.sources.archive import landing_scan
@@ -37,6 +37,10 @@ class NoWatermarkError(RuntimeError):
     """The ledger holds no published window for the entity: bootstrap first."""
 
 
+class BatchBlocked(RuntimeError):
+    """The batch holds quarantined rows; nothing was published and the watermark stayed."""
+
+
 @dataclass(frozen=True)
 class ArchivePaths:
     """Where one entity's archive lives: curated parent and child tables, raw copies,
@@ -156,12 +160,16 @@ def daily_window(
     entity: str,
     as_of: datetime,
     retention_days: int,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Archive the window ``(watermark, midnight(as_of - retention)]`` and commit it.
 
     Fails without a watermark; an empty range writes nothing.  Rows exactly at the
     midnight upper bound land in the day that starts there, and merging keeps the
-    other rows of every touched day.  Returns the batch (parents with day partitions).
+    other rows of every touched day.  With ``quarantine`` set, rows breaking the
+    relational rules are written there with their reason and block the whole batch
+    (:class:`BatchBlocked`) before anything is published.  Returns the batch
+    (parents with day partitions).
     """
     mark = collected(ledger_ops.published_cursor(ledger, entity).first()["watermark"])
     if mark is None:
@@ -173,6 +181,11 @@ def daily_window(
         return spark.createDataFrame([], ORDER_ARCHIVE).select(*cols)
     batch_id = spark.range(1).select(ledger_ops.batch_id(source_system, entity, window.lo, window.hi)).first()[0]
     parents = selection.with_day_partitions(selection.window_filter(orders, "closed_at_utc", window), "closed_at_utc")
+    if quarantine is not None:
+        bad = governance.order_rule_violations(parents)
+        held = write_once(spark, f"{quarantine}/archive_batch_id={batch_id}", bad.write.partitionBy("reason").parquet)
+        if spark.read.parquet(held).limit(1).count() > 0:
+            raise BatchBlocked(f"batch {batch_id} has quarantined rows under {held}")
     children = selection.children_of(lines, parents, "order_id", "order_id", "closed_at_utc")
     publish_batch(spark, parents, children, batch_id, paths)
     record_batch(spark, parents, paths, source_system, entity, window, "PUBLISHED", as_of)

@@ -79,3 +79,21 @@ def test_each_kind_of_damage_fails_its_own_check(spark):
     assert all(checks(offset, lines).values())
     changed = {r.order_id: r.reason for r in verify.row_mismatches(src, offset, "order_id", ORDER_COLUMNS).collect()}
     assert changed == {keys[2]: "changed", keys[3]: "changed"}
+
+
+def test_quarantined_rows_block_the_batch(spark, scratch):
+    import pytest
+
+    t = Tables(spark, f"{data_dir()}/sf0.01")
+    paths = paths_in(scratch)
+    archive.bootstrap(spark, t.purchase_orders, t.order_lines, utc("2025-12-03T13:27:11Z"), paths, "orders-db", "orders", utc("2025-12-03T14:00:00Z"))
+    before = archive.read_ledger(spark, paths.ledger).count()
+    parents_before = spark.read.schema(ORDER_ARCHIVE).parquet(paths.parents).count()
+    ledger = archive.read_ledger(spark, paths.ledger)
+    with pytest.raises(archive.BatchBlocked):
+        archive.daily_window(
+            spark, t.purchase_orders, t.order_lines, ledger, paths, "orders-db", "orders", utc("2026-07-08T00:00:00Z"), 90, quarantine=f"{scratch}/q"
+        )
+    assert archive.read_ledger(spark, paths.ledger).count() == before
+    assert spark.read.schema(ORDER_ARCHIVE).parquet(paths.parents).count() == parents_before
+    assert spark.read.parquet(f"{scratch}/q").count() > 0
