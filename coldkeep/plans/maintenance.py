@@ -34,11 +34,13 @@ def expire(
     retention_years: int,
     audit_path: str,
     staging: str,
+    table: str | None = None,
 ) -> DataFrame:
     """Remove archived rows past retention unless held; returns the audit.
 
     Only days holding expired rows are rewritten (survivors staged first, then a
-    dynamic overwrite); days left empty are removed.  The audit is written before
+    dynamic overwrite); days left empty are cleared and, when the archive is
+    registered as ``table``, dropped from the catalog.  The audit is written before
     the archive changes, so a crash leaves a record of what was meant to go.
     """
     archive = spark.read.schema(schema).parquet(archive_path)
@@ -52,7 +54,9 @@ def expire(
         write_days(survivors, staging, mode="errorifexists", dynamic=False)
         staged = spark.read.schema(schema).parquet(staging)
         write_days(staged, archive_path, mode="overwrite", dynamic=True)
-        clear_days(spark, archive_path, schema, emptied_days(days, staged))
+        emptied = clear_days(spark, archive_path, schema, emptied_days(days, staged))
+        if table is not None:
+            unregister_days(spark, table, emptied)
     return audited
 
 
@@ -121,10 +125,23 @@ def register_table(spark: SparkSession, name: str, path: str, schema: T.StructTy
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     spark.sql(f"CREATE TABLE {qualified} ({cols}) USING parquet PARTITIONED BY (year, month, day) LOCATION '{path}'")
     spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+    with_files = {f"year={r.year}/month={r.month}/day={r.day}" for r in partition_files(spark, path).select(*PARTITIONS).distinct().collect()}
+    empty = [r.partition for r in spark.sql(f"SHOW PARTITIONS {qualified}").collect() if r.partition not in with_files]
+    unregister_days(spark, qualified, [tuple(p.split("=")[1] for p in part.split("/")) for part in empty])
     short = name.split(".")[-1]
     return spark.sql(f"SHOW PARTITIONS {qualified}").select(F.lit(short).alias("table_name"), "partition")
 
 
+def unregister_days(spark: SparkSession, table: str, days: list[tuple[str, str, str]]) -> None:
+    """Remove day partitions from a registered external table's catalog entry.
+
+    The table is external, so this changes only the catalog; used for days whose
+    folders hold no data files, so the catalog lists exactly the days with rows.
+    """
+    for y, m, d in days:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (year='{y}', month='{m}', day='{d}')")
+
+
 def scan_budget(spark: SparkSession, path: str, window: TimeWindow, max_bytes: int) -> DataFrame:
     """Stored bytes a window's day partitions would scan, checked against a cap.
 

@@ -49,3 +49,29 @@ def test_adhoc_sql_result_is_stored_and_matches_duckdb(spark):
     con = duckdb_over(folder)
     sql = pipelines.MONTHLY_REVENUE_SQL.replace(":first_year", "'2023'").replace(":last_year", "'2026'")
     assert sorted(spark_rows(got), key=str) == sorted(duck_rows(con, sql), key=str)
+
+
+def test_expired_days_leave_the_registered_table(spark, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from coldkeep.sources.schemas import ORDER_ARCHIVE
+
+    t = Tables(spark, f"{data_dir()}/sf0.001")
+    path = os.path.join(scratch, "orders")
+    write_days(t.order_archive, path, mode="overwrite", dynamic=False)
+    maintenance.register_table(spark, "expiry_check", path, ORDER_ARCHIVE)
+    as_of = dt.datetime(2030, 9, 1, tzinfo=dt.timezone.utc)
+    audit = maintenance.expire(
+        spark, path, ORDER_ARCHIVE, t.legal_holds, "orders", as_of, 7, os.path.join(scratch, "audit"), os.path.join(scratch, "staging"), table="spark_catalog.default.expiry_check"
+    )
+    assert audit.count() > 0
+    survivors = spark.read.schema(ORDER_ARCHIVE).parquet(path)
+    assert survivors.count() + audit.count() == t.order_archive.count()
+    assert survivors.where(F.col("closed_at_utc") < F.lit(dt.datetime(2023, 9, 1, tzinfo=dt.timezone.utc))).join(
+        audit.select("order_id"), "order_id", "left_semi"
+    ).count() == 0
+    listed = {r.partition for r in maintenance.register_table(spark, "expiry_check", path, ORDER_ARCHIVE).collect()}
+    held = {f"year={r.year}/month={r.month}/day={r.day}" for r in survivors.select("year", "month", "day").distinct().collect()}
+    assert listed == held
