@@ -94,3 +94,46 @@ def apply_window_purge(
     pars = purge.apply_deletes(parents, connect, "DELETE FROM purchase_orders WHERE order_id = ? AND updated_at_utc = ?", batch_size)
     skipped = stored.where((F.col("table_name") == "purchase_orders") & ~deletes).count()
     return PurgeResult(pars, kids, skipped, False)
+
+
+def apply_guarded_purge(
+    spark: SparkSession,
+    manifest: DataFrame,
+    manifest_path: str,
+    connect: Callable[[], object],
+    batch_size: int = 500,
+) -> PurgeResult:
+    """Delete the ``delete`` rows of a guarded manifest, each only while the source
+    still carries the manifest's version; rows changed since are counted as skipped."""
+    stored = store_manifest(spark, manifest, manifest_path)
+    rows = stored.where(F.col("action") == purge.DELETE).select(
+        F.col("order_id").alias("k"), F.date_format("version", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("v")
+    )
+    planned = rows.count()
+    deleted = purge.apply_deletes(rows, connect, "DELETE FROM purchase_orders WHERE order_id = ? AND updated_at_utc = ?", batch_size)
+    return PurgeResult(deleted, 0, planned - deleted, False)
+
+
+def purge_ledger_row(spark: SparkSession, batch: DataFrame, result: PurgeResult, planned: int, updated_at: datetime) -> DataFrame:
+    """The ledger row closing a purge: COMPLETED when every planned row went, else
+    PURGE_PARTIAL, with the purged and conflict (kept because changed) counts.
+
+    ``batch`` is the batch's latest ledger row; the new row repeats its identity and
+    window so the watermark and continuity reports read it like any other state.
+    """
+    status = "COMPLETED" if result.deleted_rows == planned else "PURGE_PARTIAL"
+    return batch.select(
+        "archive_batch_id",
+        "source_system",
+        "source_entity",
+        "low_watermark",
+        "high_watermark",
+        "source_record_count",
+        "archive_record_count",
+        "control_totals",
+        F.lit(status).alias("status"),
+        "legal_hold",
+        F.lit(updated_at).alias("updated_at"),
+        F.lit(result.deleted_rows).cast("bigint").alias("purged_record_count"),
+        F.lit(planned - result.deleted_rows).cast("bigint").alias("purge_conflict_count"),
+    )

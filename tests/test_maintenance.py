@@ -75,3 +75,29 @@ def test_expired_days_leave_the_registered_table(spark, scratch):
     listed = {r.partition for r in maintenance.register_table(spark, "expiry_check", path, ORDER_ARCHIVE).collect()}
     held = {f"year={r.year}/month={r.month}/day={r.day}" for r in survivors.select("year", "month", "day").distinct().collect()}
     assert listed == held
+
+
+def test_summary_rewrites_only_changed_days(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from coldkeep.operators import reports
+
+    t = Tables(spark, f"{data_dir()}/sf0.001")
+    path = os.path.join(scratch, "summary")
+    maintenance.refresh_summary(spark, t.order_archive, path)
+    day = t.order_archive.select("year", "month", "day").orderBy("year", "month", "day").first()
+    def files_of(y, m, d):
+        return {f: os.path.getmtime(f) for f in glob.glob(os.path.join(path, f"year={y}", f"month={m}", f"day={d}", "*.parquet"))}
+
+    other = t.order_archive.select("year", "month", "day").orderBy(F.desc("year"), F.desc("month"), F.desc("day")).first()
+    untouched = files_of(*other)
+    # A made-up newer copy of one order on the first day changes only that day.
+    changed = t.order_archive.where((F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day)).limit(1).withColumns(
+        {"updated_at_utc": F.lit("2030-01-01 00:00:00").cast("timestamp"), "archive_batch_id": F.lit("b-zz"), "status": F.lit("CANCELLED")}
+    )
+    newer = t.order_archive.unionByName(changed)
+    maintenance.refresh_summary(spark, newer, path, changed_days=[tuple(day)])
+    stored = spark.read.parquet(path).select("year", "month", "day", "status", "currency", "orders", "amount_sum", "min_amount", "max_amount")
+    full = reports.daily_summary(newer)
+    assert stored.exceptAll(full.select(*stored.columns)).count() == 0 and full.select(*stored.columns).exceptAll(stored).count() == 0
+    assert files_of(*other) == untouched

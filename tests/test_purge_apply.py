@@ -112,3 +112,49 @@ def test_crash_then_retry_loses_and_duplicates_nothing(spark, scratch):
     assert con.execute("SELECT count(*) FROM purchase_orders WHERE order_id = ?", (changed,)).fetchone()[0] == 1
     con.close()
     assert result.deleted_rows <= planned.get("purchase_orders", 0)
+
+
+def test_purge_is_recorded_in_the_ledger(spark, scratch):
+    import datetime as dt
+
+    from coldkeep.operators import ledger
+
+    folder = f"{data_dir()}/sf0.001"
+    db = os.path.join(scratch, "source.db")
+    load_source(spark, folder, db)
+    t = Tables(spark, folder)
+    parents, archive, line_archive = clean_archive(t)
+    gate = verify.verify_window(parents.drop("year", "month", "day"), t.order_lines, archive, line_archive, "order_id", "amount", "order_id")
+    manifest = manifest_for(t, parents, archive, line_archive)
+    planned = manifest.where((F.col("table_name") == "purchase_orders") & (F.col("action") == "delete")).count()
+    changed = parents.orderBy("order_id").first().order_id
+    con = sqlite3.connect(db)
+    con.execute("UPDATE purchase_orders SET updated_at_utc = '2099-01-01 00:00:00.000000' WHERE order_id = ?", (changed,))
+    con.commit()
+    con.close()
+    result = purge_plan.apply_window_purge(spark, gate, manifest, f"{scratch}/m", lambda: sqlite3.connect(db, timeout=60))
+    batch = t.archive_ledger.where(F.col("source_entity") == "orders").orderBy(F.desc("updated_at")).limit(1)
+    row = purge_plan.purge_ledger_row(spark, batch, result, planned, dt.datetime(2026, 7, 2, tzinfo=dt.timezone.utc))
+    got = row.first()
+    assert got.status == "PURGE_PARTIAL" and got.purged_record_count == planned - 1 and got.purge_conflict_count == 1
+    latest = ledger.latest_status(t.archive_ledger.unionByName(row))
+    assert latest.where(F.col("archive_batch_id") == got.archive_batch_id).first().status == "PURGE_PARTIAL"
+
+
+def test_guarded_manifest_deletes_only_unchanged_versions(spark, scratch):
+    from coldkeep.jobs import purging
+
+    folder = f"{data_dir()}/sf0.001"
+    db = os.path.join(scratch, "source.db")
+    load_source(spark, folder, db)
+    manifest = purging.guarded_purge_manifest(spark, folder)
+    deletable = sorted(r.order_id for r in manifest.where(F.col("action") == "delete").collect())
+    before = counts(db)["purchase_orders"]
+    if deletable:
+        con = sqlite3.connect(db)
+        con.execute("UPDATE purchase_orders SET updated_at_utc = '2099-01-01 00:00:00.000000' WHERE order_id = ?", (deletable[0],))
+        con.commit()
+        con.close()
+    result = purge_plan.apply_guarded_purge(spark, manifest, f"{scratch}/gm", lambda: sqlite3.connect(db, timeout=60))
+    assert result.deleted_rows == max(len(deletable) - 1, 0)
+    assert counts(db)["purchase_orders"] == before - result.deleted_rows
