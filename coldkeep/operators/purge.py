@@ -66,6 +66,12 @@ def number_in_order(keys: DataFrame, key: str, partitions: int | None = None) ->
     return local.join(F.broadcast(offsets), "_p").select(key, (F.col("_off") + index).alias("position"))
 
 
+def next_page(keys: DataFrame, key: str, last: str | None, size: int = 500) -> DataFrame:
+    """One keyset page: the ``size`` smallest keys after ``last`` (all keys when None)."""
+    rest = keys if last is None else keys.where(F.col(key) > F.lit(last))
+    return rest.select(key).orderBy(key).limit(size)
+
+
 def key_batches(keys: DataFrame, key: str, size: int = 500) -> DataFrame:
     """Ascending delete batches: the key at position i gets ``batch_no = i // size``."""
     numbered = number_in_order(keys, key)

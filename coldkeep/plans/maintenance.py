@@ -87,18 +87,21 @@ def file_report(spark: SparkSession, path: str, small_bytes: int) -> DataFrame:
 
 
 def compact(spark: SparkSession, path: str, schema: T.StructType, staging: str, target_bytes: int = 128 << 20) -> DataFrame:
-    """Rewrite a day-partitioned table into files near ``target_bytes`` per day.
+    """Rewrite the days of a day-partitioned table that hold more files than their
+    size needs, into files near ``target_bytes``; other days are left untouched.
 
-    Each day's file count is its stored bytes over the target (at least one); rows
-    are spread over that many files by a hash of all columns, never crossing a day.
-    Returns one report row before and one after, with row counts to show nothing was
-    lost.
+    Each day's file count becomes its stored bytes over the target (at least one);
+    rows are spread over that many files by a hash of all columns, never crossing a
+    day.  Returns one report row before and one after, with row counts to show
+    nothing was lost.
     """
     before = file_report(spark, path, target_bytes // 4).withColumn("phase", F.lit("before"))
     rows_before = spark.read.schema(schema).parquet(path).count()
-    before = before.withColumn("rows", F.lit(rows_before)).toPandas()
-    per_day = partition_files(spark, path).groupBy(*PARTITIONS).agg(F.sum("length").alias("_b"))
-    buckets = per_day.select(*PARTITIONS, F.greatest(F.lit(1), F.ceil(F.col("_b") / F.lit(target_bytes))).cast("int").alias("_n"))
+    before = before.withColumn("rows", F.lit(rows_before)).first().asDict()
+    per_day = partition_files(spark, path).groupBy(*PARTITIONS).agg(F.sum("length").alias("_b"), F.count(F.lit(1)).alias("_files"))
+    wanted = F.greatest(F.lit(1), F.ceil(F.col("_b") / F.lit(target_bytes))).cast("int")
+    # One row per day that needs rewriting: bounded by the calendar, so it is broadcast.
+    buckets = per_day.select(*PARTITIONS, wanted.alias("_n"), "_files").where(F.col("_files") > F.col("_n")).drop("_files")
     data = spark.read.schema(schema).parquet(path).join(F.broadcast(buckets), PARTITIONS, "inner")
     spread = data.withColumn("_bucket", F.pmod(F.hash(*[F.col(c) for c in schema.fieldNames()]), F.col("_n")))
     laid = spread.repartition(*PARTITIONS, "_bucket").drop("_n", "_bucket").select(*schema.fieldNames())
@@ -107,11 +110,19 @@ def compact(spark: SparkSession, path: str, schema: T.StructType, staging: str,
     staged = spark.read.schema(schema).parquet(staging)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(path)
     after = file_report(spark, path, target_bytes // 4).withColumn("phase", F.lit("after"))
-    after = after.withColumn("rows", F.lit(spark.read.schema(schema).parquet(path).count())).toPandas()
-    import pandas as pd
-
-    report = pd.concat([before, after], ignore_index=True)
-    return spark.createDataFrame(report[["phase", "files", "bytes", "median_bytes", "small_file_ratio", "rows"]])
+    after = after.withColumn("rows", F.lit(spark.read.schema(schema).parquet(path).count())).first().asDict()
+    cols = ["phase", "files", "bytes", "median_bytes", "small_file_ratio", "rows"]
+    report = T.StructType(
+        [
+            T.StructField("phase", T.StringType()),
+            T.StructField("files", T.LongType()),
+            T.StructField("bytes", T.LongType()),
+            T.StructField("median_bytes", T.LongType()),
+            T.StructField("small_file_ratio", T.DoubleType()),
+            T.StructField("rows", T.LongType()),
+        ]
+    )
+    return spark.createDataFrame([tuple(r[c] for c in cols) for r in (before, after)], report)
 
 
 def register_table(spark: SparkSession, name: str, path: str, schema: T.StructType) -> DataFrame:

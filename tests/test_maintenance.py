@@ -101,3 +101,25 @@ def test_summary_rewrites_only_changed_days(spark, scratch):
     full = reports.daily_summary(newer)
     assert stored.exceptAll(full.select(*stored.columns)).count() == 0 and full.select(*stored.columns).exceptAll(stored).count() == 0
     assert files_of(*other) == untouched
+
+
+def test_compaction_rewrites_only_fragmented_days(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from coldkeep.sources.schemas import ORDER_ARCHIVE
+
+    t = Tables(spark, f"{data_dir()}/sf0.001")
+    path = os.path.join(scratch, "orders")
+    write_days(t.order_archive, path, mode="overwrite", dynamic=False, partitions=1)
+    day = t.order_archive.select("year", "month", "day").orderBy("year", "month", "day").first()
+    one_day = t.order_archive.where((F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day))
+    for _ in range(3):
+        one_day.coalesce(1).write.mode("append").partitionBy("year", "month", "day").parquet(path)
+    mtimes = {f: os.path.getmtime(f) for f in glob.glob(os.path.join(path, "year=*", "month=*", "day=*", "*.parquet"))}
+    fragmented = os.path.join(path, f"year={day.year}", f"month={day.month}", f"day={day.day}")
+    report = {r.phase: r for r in maintenance.compact(spark, path, ORDER_ARCHIVE, os.path.join(scratch, "staging")).collect()}
+    assert report["after"].rows == report["before"].rows == t.order_archive.count() + 3 * one_day.count()
+    assert len(glob.glob(os.path.join(fragmented, "*.parquet"))) == 1
+    for f, m in mtimes.items():
+        if not f.startswith(fragmented):
+            assert os.path.getmtime(f) == m

@@ -92,3 +92,17 @@ def test_customer_reach_within_five_percent(spark):
     exact = arc.groupBy(F.date_format("closed_at_utc", "yyyy-MM").alias("m")).agg(F.count_distinct("customer_id").alias("n")).collect()
     for r in exact:
         assert abs(got[r.m] - r.n) <= 0.05 * r.n
+
+
+def test_keyset_pages_walk_all_keys_in_order(spark):
+    keys = [f"K-{i:04d}" for i in range(0, 1200, 7)]
+    df = spark.createDataFrame([(k,) for k in keys], "order_id string").repartition(5)
+    seen, last = [], None
+    while True:
+        page = [r.order_id for r in purge.next_page(df, "order_id", last, 50).collect()]
+        if not page:
+            break
+        assert len(page) <= 50
+        seen += page
+        last = page[-1]
+    assert seen == sorted(keys)
