@@ -52,3 +52,10 @@ def batch_control_totals_check(spark: SparkSession, folder: str, entity: str = "
     use_utc(spark)
     t = Tables(spark, folder)
     return ledger.control_totals_check(t.archive_ledger, t.order_archive, entity)
+
+
+def export_ingest_backlog(spark: SparkSession, folder: str, entity: str = "kv_orders") -> DataFrame:
+    """Landed key-value exports not yet covered by a published ingest batch."""
+    use_utc(spark)
+    t = Tables(spark, folder)
+    return ledger.export_backlog(t.kv_export_lines, t.archive_ledger, entity)

@@ -287,3 +287,33 @@ def control_totals_check(ledger: DataFrame, archive: DataFrame, entity: str) ->
     )
     same = (F.col("reported_rows") == F.col("archive_rows")) & (F.col("reported_amount") == F.col("archive_amount"))
     return out.withColumn("matched", F.coalesce(same, F.lit(False)))
+
+
+def export_backlog(lines: DataFrame, ledger: DataFrame, entity: str) -> DataFrame:
+    """Landed exports whose window no published ledger batch of ``entity`` covers yet.
+
+    An export's window is its earliest start and latest end over its lines; a batch
+    covers it when it belongs to the same source table and has the same bounds.
+    ``batch_status`` is the latest state of the best matching batch (null if none).
+    """
+    exports = lines.groupBy("source_table", "export_id").agg(
+        F.max("export_type").alias("export_type"),
+        F.min("export_from").alias("export_from"),
+        F.max("export_to").alias("export_to"),
+        F.count_distinct("file_key", "line_no").alias("lines"),
+    )
+    batches = latest_status(ledger).where(F.col("source_entity") == entity).select(
+        F.col("source_system").alias("_system"),
+        F.col("low_watermark").alias("_low"),
+        F.col("high_watermark").alias("_high"),
+        F.col("status").alias("_status"),
+        F.col("updated_at").alias("_updated"),
+        F.col("status").isin(PUBLISHED_STATES).alias("_published"),
+    )
+    cover = (F.col("source_table") == F.col("_system")) & (F.col("export_to") == F.col("_high")) & F.col("export_from").eqNullSafe(F.col("_low"))
+    matched = exports.join(batches, cover, "left")
+    per_export = matched.groupBy("source_table", "export_id", "export_type", "export_from", "export_to", "lines").agg(
+        F.max_by("_status", F.struct("_published", "_updated", "_status")).alias("batch_status"),
+        F.coalesce(F.max("_published"), F.lit(False)).alias("_covered"),
+    )
+    return per_export.where(~F.col("_covered")).drop("_covered")
