@@ -174,11 +174,15 @@ def clear_days(spark: SparkSession, target: str, schema: T.StructType, days: lis
     empty = f"{name}_rows"
     spark.createDataFrame([], T.StructType(data_fields)).createOrReplaceTempView(empty)
     spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (year, month, day) LOCATION '{target}'")
+    mode_key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(mode_key, "static")
+    spark.conf.set(mode_key, "static")
     try:
         select = ", ".join(f"`{f.name}`" for f in data_fields)
         for y, m, d in days:
             spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (year='{y}', month='{m}', day='{d}') SELECT {select} FROM {empty}")
     finally:
+        spark.conf.set(mode_key, previous)
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.catalog.dropTempView(empty)
     return days

@@ -123,3 +123,24 @@ def test_compaction_rewrites_only_fragmented_days(spark, scratch):
     for f, m in mtimes.items():
         if not f.startswith(fragmented):
             assert os.path.getmtime(f) == m
+
+
+def test_clearing_days_works_under_a_dynamic_session_default(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from coldkeep.operators.publish import clear_days
+    from coldkeep.sources.schemas import ORDER_ARCHIVE
+
+    t = Tables(spark, f"{data_dir()}/sf0.001")
+    path = os.path.join(scratch, "orders")
+    write_days(t.order_archive, path, mode="overwrite", dynamic=False)
+    day = tuple(t.order_archive.select("year", "month", "day").orderBy("year", "month", "day").first())
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        clear_days(spark, path, ORDER_ARCHIVE, [day])
+        assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "dynamic"
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    left = spark.read.schema(ORDER_ARCHIVE).parquet(path)
+    assert left.where((F.col("year") == day[0]) & (F.col("month") == day[1]) & (F.col("day") == day[2])).count() == 0
+    assert left.count() == t.order_archive.where(~((F.col("year") == day[0]) & (F.col("month") == day[1]) & (F.col("day") == day[2]))).count()
