@@ -38,16 +38,29 @@ def canonical(col: str | Column) -> Column:
     return F.upper(F.trim(F.col(col) if isinstance(col, str) else col))
 
 
-def day_parts(ts: str | Column) -> dict[str, Column]:
-    """Zero-padded ``year``, ``month``, ``day`` strings of a timestamp's date.
-
-    Uses the session time zone, which the jobs pin to UTC.
-    """
+def utc_wall(ts: str | Column) -> Column:
+    """A timestamp shifted so that rendering it in the session zone shows its UTC wall
+    clock: date parts and dates taken from it are UTC whatever the session zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
+    return F.to_utc_timestamp(c, F.current_timezone())
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp."""
+    return F.to_date(utc_wall(ts))
+
+
+def utc_format(ts: str | Column, pattern: str) -> Column:
+    """A timestamp's UTC wall clock formatted with ``pattern`` (e.g. ``yyyy-MM``)."""
+    return F.date_format(utc_wall(ts), pattern)
+
+
+def day_parts(ts: str | Column) -> dict[str, Column]:
+    """Zero-padded ``year``, ``month``, ``day`` strings of a timestamp's UTC date."""
     return {
-        "year": F.date_format(c, "yyyy"),
-        "month": F.date_format(c, "MM"),
-        "day": F.date_format(c, "dd"),
+        "year": utc_format(ts, "yyyy"),
+        "month": utc_format(ts, "MM"),
+        "day": utc_format(ts, "dd"),
     }
 
 
@@ -71,7 +84,8 @@ def exact_decimal(text: str | Column, precision: int = 18, scale: int = 2) -> Co
 def iso_timestamp(text: str | Column) -> Column:
     """Parse ISO-8601 date-time text into a timestamp; no zone means UTC, else null."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.when(c.rlike(ISO_DATETIME), c.try_cast("timestamp"))
+    zoned = F.when(c.rlike(r"(Z|[+-]\d{2}:?\d{2})$"), c).otherwise(F.concat(c, F.lit("Z")))
+    return F.when(c.rlike(ISO_DATETIME), zoned.try_cast("timestamp"))
 
 
 def nullsafe_equal(left, right, columns: list[str]) -> Column:

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldkeep.functions.columns import canonical, money_sum
+from coldkeep.functions.columns import canonical, money_sum, utc_date
 from coldkeep.operators.dedup import latest_per_key
 from coldkeep.operators.verify import restrict_to_keys
 
@@ -107,7 +107,7 @@ def archive_backlog(orders: DataFrame, archive: DataFrame, cutoff: datetime) ->
     """Eligible orders with no archive copy, late arrivals included, per closing day."""
     eligible = orders.where(F.col("closed_at_utc").isNotNull() & (F.col("closed_at_utc") <= F.lit(cutoff)))
     backlog = eligible.join(archive.select("order_id"), "order_id", "left_anti")
-    return backlog.groupBy(F.to_date("closed_at_utc").alias("closed_date")).agg(
+    return backlog.groupBy(utc_date("closed_at_utc").alias("closed_date")).agg(
         F.count(F.lit(1)).alias("backlog_rows"),
         money_sum("amount").alias("backlog_amount"),
         F.min("closed_at_utc").alias("oldest_closed_at"),

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldkeep.functions.columns import TOTAL, money_sum
+from coldkeep.functions.columns import TOTAL, money_sum, utc_format
 
 # Batch states in the order that settles ties between rows written at the same instant.
 STATUS_ORDER = [
@@ -126,7 +126,7 @@ def run_metrics(ledger: DataFrame) -> DataFrame:
     latest = latest_status(ledger).select("archive_batch_id", "source_system", "source_entity", "status")
     batches = latest.join(per_batch, "archive_batch_id", "inner")
     seconds = F.unix_micros("published_at") - F.unix_micros("started_at")
-    return batches.groupBy("source_system", "source_entity", F.date_format("started_at", "yyyy-MM").alias("month")).agg(
+    return batches.groupBy("source_system", "source_entity", utc_format("started_at", "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("batches"),
         F.count_if(F.col("status").isin(PUBLISHED_STATES)).alias("succeeded"),
         F.sum("failed_attempts").cast("bigint").alias("failed_attempts"),

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldkeep.functions.columns import MONEY, canonical, money_sum
+from coldkeep.functions.columns import MONEY, canonical, money_sum, utc_format
 from coldkeep.operators.dedup import latest_per_key
 
 # Order in which archived copies of one key compete: newest source version first,
@@ -109,7 +109,7 @@ def sku_monthly_history(archived_lines: DataFrame, live_lines: DataFrame, live_o
         "order_item_id", "_c.order_id", "_c.sku", "_c.quantity", "_c.unit_price", F.concat_ws("-", "_c.year", "_c.month").alias("month")
     )
     closed_orders = live_orders.where(F.col("closed_at_utc").isNotNull()).select(
-        "order_id", F.date_format("closed_at_utc", "yyyy-MM").alias("month")
+        "order_id", utc_format("closed_at_utc", "yyyy-MM").alias("month")
     )
     live = (
         live_lines.select(*cols)
@@ -130,7 +130,7 @@ def amount_percentiles(archive: DataFrame, accuracy: int = 10000) -> DataFrame:
     ``percentile_approx`` keeps a bounded sketch per month, so a heavy month costs no
     more memory than a light one; the rank error is at most ``1/accuracy`` of the rows.
     """
-    month = F.date_format("closed_at_utc", "yyyy-MM")
+    month = utc_format("closed_at_utc", "yyyy-MM")
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     out = archive.groupBy(month.alias("month")).agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
     return out.select(
@@ -144,7 +144,7 @@ def amount_percentiles(archive: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def approx_customer_reach(archive: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct customers per closing month."""
-    month = F.date_format("closed_at_utc", "yyyy-MM")
+    month = utc_format("closed_at_utc", "yyyy-MM")
     return archive.groupBy(month.alias("month")).agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coldkeep.functions.columns import TOTAL, canonical, money_sum
+from coldkeep.functions.columns import TOTAL, canonical, money_sum, utc_date, utc_format
 from coldkeep.functions.windows import on_or_before
 from coldkeep.operators.combine import side_by_side
 
@@ -79,7 +79,7 @@ def checksum_gate(source: DataFrame, archive: DataFrame, key: str, columns: list
 
     def side(df, is_source):
         return df.select(
-            F.to_date(date_col).alias("closed_date"),
+            utc_date(date_col).alias("closed_date"),
             F.lit(1 if is_source else 0).alias("_s"),
             row_checksum(df, columns).alias("_h"),
         )
@@ -271,7 +271,7 @@ def validation_gate(source: DataFrame, archive: DataFrame, status: str, currency
     keys = {
         "status": canonical(status),
         "currency": F.col(currency),
-        "closed_date": F.to_date(date_col),
+        "closed_date": utc_date(date_col),
     }
     t = tagged_totals(source, archive, keys, amount)
     matched = (F.col("source_rows") == F.col("archive_rows")) & (F.col("source_amount") == F.col("archive_amount"))
@@ -301,8 +301,8 @@ def child_coverage(
     Archived children count (duplicates included) when their parent key is an archived
     parent, on that parent's closing day.  ``passed`` when archived >= source.
     """
-    src = children.select(fk).join(parents.select(F.col(pk).alias(fk), F.to_date(date_col).alias("day")), fk, "inner")
-    arc_days = archive_parents.groupBy(F.col(pk).alias(fk)).agg(F.min(F.to_date(date_col)).alias("day"))
+    src = children.select(fk).join(parents.select(F.col(pk).alias(fk), utc_date(date_col).alias("day")), fk, "inner")
+    arc_days = archive_parents.groupBy(F.col(pk).alias(fk)).agg(F.min(utc_date(date_col)).alias("day"))
     arc = archive_children.select(fk).join(arc_days, fk, "inner")
     both = src.select("day", F.lit(1).alias("_s"), F.lit(0).alias("_a")).unionByName(
         arc.select("day", F.lit(0).alias("_s"), F.lit(1).alias("_a"))
@@ -334,11 +334,11 @@ def orphan_children(child_archive: DataFrame, parent_archive: DataFrame, fk: str
 
 def partition_date_mismatch(archive: DataFrame, date_col: str) -> DataFrame:
     """Rows stored under a day partition other than the UTC date of ``date_col``."""
-    expected = F.to_date(date_col)
+    expected = utc_date(date_col)
     wrong = (
         F.col(date_col).isNull()
-        | (F.col("year") != F.date_format(date_col, "yyyy"))
-        | (F.col("month") != F.date_format(date_col, "MM"))
-        | (F.col("day") != F.date_format(date_col, "dd"))
+        | (F.col("year") != utc_format(date_col, "yyyy"))
+        | (F.col("month") != utc_format(date_col, "MM"))
+        | (F.col("day") != utc_format(date_col, "dd"))
     )
     return archive.where(wrong).withColumn("expected_date", expected)

@@ -15,6 +15,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coldkeep.functions.columns import utc_format
 from coldkeep.operators import purge, verify
 from coldkeep.operators.publish import write_once
 
@@ -62,7 +63,7 @@ def apply_cutoff_purge(
     deletes = F.col("action") == purge.DELETE
     children = stored.where((F.col("table_name") == "order_lines") & deletes).select(F.col("row_key").cast("bigint").alias("k"))
     parents = stored.where((F.col("table_name") == "purchase_orders") & deletes).select(
-        F.col("row_key").alias("k"), F.date_format(F.lit(cutoff), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("cutoff")
+        F.col("row_key").alias("k"), utc_format(F.lit(cutoff), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("cutoff")
     )
     kids = purge.apply_deletes(children, connect, "DELETE FROM order_lines WHERE order_item_id = ?", batch_size)
     pars = purge.apply_deletes(
@@ -88,7 +89,7 @@ def apply_window_purge(
     deletes = F.col("action") == purge.DELETE
     children = stored.where((F.col("table_name") == "order_lines") & deletes).select(F.col("row_key").cast("bigint").alias("k"))
     parents = stored.where((F.col("table_name") == "purchase_orders") & deletes).select(
-        F.col("row_key").alias("k"), F.date_format("version", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("v")
+        F.col("row_key").alias("k"), utc_format("version", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("v")
     )
     kids = purge.apply_deletes(children, connect, "DELETE FROM order_lines WHERE order_item_id = ?", batch_size)
     pars = purge.apply_deletes(parents, connect, "DELETE FROM purchase_orders WHERE order_id = ? AND updated_at_utc = ?", batch_size)
@@ -107,7 +108,7 @@ def apply_guarded_purge(
     still carries the manifest's version; rows changed since are counted as skipped."""
     stored = store_manifest(spark, manifest, manifest_path)
     rows = stored.where(F.col("action") == purge.DELETE).select(
-        F.col("order_id").alias("k"), F.date_format("version", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("v")
+        F.col("order_id").alias("k"), utc_format("version", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("v")
     )
     planned = rows.count()
     deleted = purge.apply_deletes(rows, connect, "DELETE FROM purchase_orders WHERE order_id = ? AND updated_at_utc = ?", batch_size)
