@@ -144,3 +144,16 @@ def test_clearing_days_works_under_a_dynamic_session_default(spark, scratch):
     left = spark.read.schema(ORDER_ARCHIVE).parquet(path)
     assert left.where((F.col("year") == day[0]) & (F.col("month") == day[1]) & (F.col("day") == day[2])).count() == 0
     assert left.count() == t.order_archive.where(~((F.col("year") == day[0]) & (F.col("month") == day[1]) & (F.col("day") == day[2]))).count()
+
+
+def test_partition_append_adds_nothing_on_replay(spark, scratch):
+    from coldkeep.operators.publish import append_new
+    from coldkeep.sources.schemas import ORDER_ARCHIVE
+
+    t = Tables(spark, f"{data_dir()}/sf0.001")
+    path = os.path.join(scratch, "orders")
+    batch = t.order_archive.dropDuplicates(["order_id", "updated_at_utc"])
+    first = append_new(batch, path, ORDER_ARCHIVE, ["order_id", "updated_at_utc"])
+    again = append_new(batch, path, ORDER_ARCHIVE, ["order_id", "updated_at_utc"])
+    assert first == batch.count() and again == 0
+    assert spark.read.schema(ORDER_ARCHIVE).parquet(path).count() == first
