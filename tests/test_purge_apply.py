@@ -158,3 +158,36 @@ def test_guarded_manifest_deletes_only_unchanged_versions(spark, scratch):
     result = purge_plan.apply_guarded_purge(spark, manifest, f"{scratch}/gm", lambda: sqlite3.connect(db, timeout=60))
     assert result.deleted_rows == max(len(deletable) - 1, 0)
     assert counts(db)["purchase_orders"] == before - result.deleted_rows
+
+
+def test_archive_verify_purge_cycle(spark, scratch):
+    from coldkeep.functions.columns import utc
+    from coldkeep.plans import archive as archive_plan
+    from coldkeep.sources.schemas import ORDER_ARCHIVE
+
+    folder = f"{data_dir()}/sf0.001"
+    db = os.path.join(scratch, "source.db")
+    load_source(spark, folder, db)
+    t = Tables(spark, folder)
+    cutoff = utc("2025-12-03T13:27:11Z")
+    paths = archive_plan.ArchivePaths(*(f"{scratch}/{p}" for p in ("orders", "lines", "raw", "ledger", "staging")))
+    archive_plan.bootstrap(spark, t.purchase_orders, t.order_lines, cutoff, paths, "orders-db", "orders", utc("2025-12-03T14:00:00Z"))
+    arc = spark.read.schema(ORDER_ARCHIVE).parquet(paths.parents)
+    lines = spark.read.parquet(paths.children)
+    manifest = purge.cutoff_manifest(
+        t.purchase_orders, t.order_lines, arc, lines, "order_id", "order_id", "order_item_id", "closed_at_utc", cutoff, "purchase_orders", "order_lines"
+    )
+    dry = purge_plan.apply_cutoff_purge(spark, t.purchase_orders, arc, manifest, f"{scratch}/m", cutoff, None)
+    assert dry.dry_run and dry.skipped_rows == 0
+    before = counts(db)
+    done = purge_plan.apply_cutoff_purge(spark, t.purchase_orders, arc, manifest, f"{scratch}/m", cutoff, lambda: sqlite3.connect(db, timeout=60), dry_run=False)
+    after = counts(db)
+    assert before["purchase_orders"] - after["purchase_orders"] == done.deleted_rows == dry.deleted_rows
+    assert before["order_lines"] - after["order_lines"] == done.deleted_child_rows == dry.deleted_child_rows
+    con = sqlite3.connect(db)
+    left = con.execute("SELECT count(*) FROM purchase_orders WHERE closed_at_utc IS NOT NULL AND closed_at_utc <= ?", (cutoff.strftime(TS),)).fetchone()[0]
+    kept = {r[0] for r in con.execute("SELECT order_id FROM purchase_orders").fetchall()}
+    con.close()
+    assert left == 0
+    gone = {r.order_id for r in t.purchase_orders.select("order_id").collect()} - kept
+    assert gone <= {r.order_id for r in arc.select("order_id").collect()}
