@@ -22,7 +22,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: whatever executors are lost later, the rows stay the same.
     """
     path = f"{run_folder(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -61,13 +61,12 @@ def _find(sorted_values: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def contexts(words: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the ``depth`` words before each position, and whether they lie in one text."""
-    before = np.concatenate([[END], words[:-1]])
-    value, inside = before.copy(), np.ones(len(words), bool)
-    for _ in range(depth - 1):
-        inside &= before != END
-        before = np.concatenate([[END], before[:-1]])
-        value = mix(value, before)
+    """Hash of the ``depth`` words before each position, oldest first, and whether they lie in one text."""
+    padded = np.concatenate([np.full(depth, END), words[:-1]])
+    value, inside = padded[: len(words)], np.ones(len(words), bool)
+    for k in range(1, depth):
+        newer = padded[k : k + len(words)]
+        value, inside = mix(value, newer), inside & (newer != END)
     return value, inside
 
 
@@ -114,18 +113,15 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _grown_counts(batches: Iterator[pa.RecordBatch], depth: int, frequent: np.ndarray, states: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Counts of frequent next words behind the given states, and the longer context each makes."""
+    """Counts of frequent next words behind the given states."""
     for row in (r for b in batches for r in b.to_pylist()):
         tokens, counted, words = _training_words(row)
         sequence = words[tokens]
         context, inside = contexts(sequence, depth)
         at = np.flatnonzero(counted & inside & _find(frequent, words)[1][tokens])
         at = at[_find(states, context[at])[1]]
-        padded = np.append(sequence, END)  # the contexts before position i + 1 end with word i
-        longer, shorter = contexts(padded, depth + 1)[0][1:], contexts(padded, depth)[0][1:]
         entry, first, n = np.unique(mix(context[at], sequence[at]), return_index=True, return_counts=True)
-        columns = [entry, *(c[at][first] for c in (context, sequence, longer, shorter))]
-        yield pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in columns), pa.array(n)], ["entry", "state", "word", "longer", "shorter", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(context[at][first].view(np.int64)), pa.array(sequence[at][first].view(np.int64)), pa.array(n)], ["state", "word", "n"])
 
 
 def grow_tree(blocks: DataFrame, frequent: np.ndarray, counts: np.ndarray, total: int, distinct: int, min_share: float, max_depth: int, min_divergence: float) -> list[Level]:
@@ -140,12 +136,13 @@ def grow_tree(blocks: DataFrame, frequent: np.ndarray, counts: np.ndarray, total
         if not len(states):
             break
         shared = blocks.sparkSession.sparkContext.broadcast((frequent, states))
-        rows = blocks.mapInArrow(lambda b, d=depth, s=shared: _grown_counts(b, d, *s.value), "entry long, state long, word long, longer long, shorter long, n long")
-        rows = rows.groupBy("entry", "state", "word", "longer", "shorter").agg(F.sum("n").alias("n"))
-        found = rows.filter(F.col("n") >= min_share * total).orderBy("entry").toArrow()  # 1 / min_share rows at most
-        entry, state, word, longer, longer_shorter = (numbers(found.column(c)).view(np.uint64) for c in ("entry", "state", "word", "longer", "shorter"))
-        n, order = numbers(found.column("n")), np.argsort(entry)
-        entry, state, word, longer, longer_shorter, n = (x[order] for x in (entry, state, word, longer, longer_shorter, n))
+        rows = blocks.mapInArrow(lambda b, d=depth, s=shared: _grown_counts(b, d, *s.value), "state long, word long, n long")
+        rows = rows.groupBy("state", "word").agg(F.sum("n").alias("n"))
+        found = rows.filter(F.col("n") >= min_share * total).toArrow()  # 1 / min_share rows at most
+        state, word = (numbers(found.column(c)).view(np.uint64) for c in ("state", "word"))
+        entry, n = mix(state, word), numbers(found.column("n"))
+        order = np.argsort(entry)
+        entry, state, word, n = (x[order] for x in (entry, state, word, n))
 
         at = _find(states, state)[0]
         chain = [shorter[at]]
@@ -161,9 +158,9 @@ def grow_tree(blocks: DataFrame, frequent: np.ndarray, counts: np.ndarray, total
         levels.append(Level(states, shorter, np.log10(rest / rest_below), entry, state, np.log10(chance)))
         stays.append(gain >= min_divergence)
 
-        grows = np.flatnonzero(word != END)
-        grows = grows[np.argsort(longer[grows])]
-        states, occurrences, shorter = longer[grows], n[grows], longer_shorter[grows]
+        grows = word != END  # a state and its next word are the next length's state
+        shorter = word[grows] if depth == 1 else mix(shorter[at], word)[grows]
+        states, occurrences = entry[grows], n[grows]
     for depth in range(len(levels) - 1, -1, -1):
         level, stay = levels[depth], stays[depth]
         if depth:
