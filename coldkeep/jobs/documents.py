@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coldkeep.operators import documents
-from coldkeep.session import run_folder, use_utc
+from coldkeep.session import run_folder, use_utc, write_and_read
 from coldkeep.sources.tables import Tables
 
 
@@ -15,8 +15,7 @@ def document_normalize(spark: SparkSession, folder: str) -> DataFrame:
     parsed = documents.parse_dumps(Tables(spark, folder).doc_dumps)
     run = run_folder(spark, "document_normalize")
     documents.unusable(parsed).write.mode("overwrite").parquet(f"{run}/quarantine")
-    documents.normalize(parsed).write.mode("overwrite").partitionBy("collection").parquet(f"{run}/documents")
-    return spark.read.parquet(f"{run}/documents").select(*documents.NORMALIZED_COLUMNS)
+    return write_and_read(documents.normalize(parsed), f"{run}/documents", "collection").select(*documents.NORMALIZED_COLUMNS)
 
 
 def document_current(spark: SparkSession, folder: str) -> DataFrame:

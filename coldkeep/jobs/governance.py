@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coldkeep.functions.columns import utc
 from coldkeep.operators import governance, reports, selection
-from coldkeep.session import run_folder, use_utc
+from coldkeep.session import run_folder, use_utc, write_and_read
 from coldkeep.sources.tables import Tables
 
 AS_OF = "2026-07-01T00:00:00Z"
@@ -63,5 +63,4 @@ def order_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     bad = governance.order_rule_violations(Tables(spark, folder).purchase_orders)
     path = f"{run_folder(spark, 'order_quarantine')}/quarantine"
-    bad.write.mode("overwrite").partitionBy("reason").parquet(path)
-    return spark.read.parquet(path).select("order_id", "reason")
+    return write_and_read(bad, path, "reason").select("order_id", "reason")

@@ -3,9 +3,10 @@
 Plain Parquet has no MERGE or DELETE, and a dynamic partition overwrite replaces whole
 days.  So a batch is merged first: the touched days are read, rows whose key is in the
 batch are dropped, the batch is unioned in, and the merged days are written to a
-staging folder.  Only then are they copied over the target days.  Reading the staged
-copy (never the target) during the overwrite keeps the write safe, and a retry of the
-same batch produces the same days.
+staging folder.  Only then are they copied over the target days.  The swap is written down
+beside the target before it starts and after it ends.  If it stops in between, days of the
+target may be missing; the next publish first repeats the swap from the staged copy, then
+reads the target.
 """
 
 from __future__ import annotations
@@ -20,6 +21,14 @@ from pyspark.sql import types as T
 from coldkeep.session import path_exists
 
 PARTITIONS = ["year", "month", "day"]
+SWAPS = T.StructType(
+    [
+        T.StructField("swap", T.StringType()),
+        T.StructField("staged", T.StringType()),
+        T.StructField("days", T.ArrayType(T.ArrayType(T.StringType()))),
+        T.StructField("done", T.BooleanType()),
+    ]
+)
 
 
 def write_days(df: DataFrame, path: str, mode: str = "overwrite", dynamic: bool = True, partitions: int | None = None) -> None:
@@ -76,6 +85,7 @@ def merge_publish(
     days holding older copies of the batch's keys are rewritten too, so a key that
     moved to another day keeps a single row.  Returns the rewritten days.
     """
+    finish_swaps(spark, target, schema)
     batch = batch.select(*[f.name for f in schema.fields])
     days = set(touched_days(batch))
     exists = path_exists(spark, target)
@@ -92,9 +102,7 @@ def merge_publish(
         return sorted(days)
     staging = fresh(staging)
     write_days(merged, staging, mode="errorifexists", dynamic=False)
-    staged = spark.read.schema(schema).parquet(staging)
-    write_days(staged, target, mode="overwrite", dynamic=True)
-    clear_days(spark, target, schema, emptied_days(days_list, staged))
+    swap_days(spark, target, schema, staging, days_list)
     return days_list
 
 
@@ -120,6 +128,7 @@ def merge_publish_latest(
     """
     from coldkeep.operators.dedup import latest_per_key
 
+    finish_swaps(spark, target, schema)
     names = [f.name for f in schema.fields]
     batch = batch.select(*names)
     if not path_exists(spark, target):
@@ -138,12 +147,48 @@ def merge_publish_latest(
     kept = existing.where(days_filter(days)).join(batch_keys, keys, "left_anti")
     staging = fresh(staging)
     write_days(kept.unionByName(winners), staging, mode="errorifexists", dynamic=False)
-    staged = spark.read.schema(schema).parquet(staging)
-    write_days(staged, target, mode="overwrite", dynamic=True)
-    clear_days(spark, target, schema, emptied_days(days, staged))
+    swap_days(spark, target, schema, staging, days)
     return days
 
 
+def swaps_path(target: str) -> str:
+    """Where the swaps of ``target`` are written down; beside it, so its readers never see them."""
+    return f"{target.rstrip('/')}-swaps"
+
+
+def swap_days(spark: SparkSession, target: str, schema: T.StructType, staged: str, days: list[tuple[str, str, str]]) -> list[tuple[str, str, str]]:
+    """Replace ``days`` of ``target`` by the complete copy under ``staged``; returns days left empty."""
+    swap = uuid.uuid4().hex
+    _note_swap(spark, target, (swap, staged, days, False))
+    emptied = _copy_days(spark, target, schema, staged, days)
+    _note_swap(spark, target, (swap, staged, days, True))
+    return emptied
+
+
+def finish_swaps(spark: SparkSession, target: str, schema: T.StructType) -> int:
+    """Repeat swaps of ``target`` that started and never ended; returns how many there were."""
+    if not path_exists(spark, swaps_path(target)):
+        return 0
+    noted = spark.read.schema(SWAPS).parquet(swaps_path(target))
+    stopped = noted.groupBy("swap").agg(F.bool_or("done").alias("done"), F.first("staged").alias("staged"), F.first("days").alias("days"))
+    rows = stopped.where(~F.col("done")).collect()
+    for row in rows:
+        days = [tuple(d) for d in row.days]
+        _copy_days(spark, target, schema, row.staged, days)
+        _note_swap(spark, target, (row.swap, row.staged, days, True))
+    return len(rows)
+
+
+def _note_swap(spark: SparkSession, target: str, row: tuple) -> None:
+    spark.createDataFrame([row], SWAPS).coalesce(1).write.mode("append").parquet(swaps_path(target))
+
+
+def _copy_days(spark: SparkSession, target: str, schema: T.StructType, staged: str, days: list[tuple[str, str, str]]) -> list[tuple[str, str, str]]:
+    rows = spark.read.schema(schema).parquet(staged)
+    write_days(rows, target, mode="overwrite", dynamic=True)
+    return clear_days(spark, target, schema, emptied_days(days, rows))
+
+
 def append_new(df: DataFrame, target: str, schema: T.StructType, keys: list[str]) -> int:
     """Append rows whose ``keys`` are not yet in ``target``; a replay adds nothing."""
     spark = df.sparkSession

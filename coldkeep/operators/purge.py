@@ -8,6 +8,7 @@ not a fresh scan of the window, so rows changed after verification survive.
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import islice
 from typing import Callable
 
 from pyspark.sql import DataFrame, Window
@@ -196,52 +197,71 @@ def remove_deleted(source: DataFrame, manifest: DataFrame, table_name: str, key:
     return source.join(gone, key, "left_anti")
 
 
-def apply_deletes(
-    rows: DataFrame,
+def apply_order_deletes(
+    orders: DataFrame,
     connect: Callable[[], object],
-    delete_sql: str,
+    guard: str,
     batch_size: int = 500,
-) -> int:
-    """Run ``delete_sql`` once per row of ``rows`` through DB-API connections.
-
-    ``rows`` holds the statement's parameters in order, the key first.  Keys are
-    range-partitioned and walked in ascending order; every task opens its own
-    connection from ``connect`` and commits one transaction per batch of at most
-    ``batch_size`` rows.  The statement carries the guards (date recheck, unchanged
-    version).  A retry re-runs the same deletes, which match nothing the second time,
-    so a crash between batches loses and duplicates nothing.  Returns the number of
-    source rows deleted.
+) -> tuple[int, int]:
+    """Delete orders together with their lines, one transaction per key batch.
+
+    ``orders`` holds the order's key, the value for ``guard`` and ``lines`` (ids of the
+    lines that may go).  ``guard`` is a condition with one placeholder that an order must
+    still meet, such as an unchanged version.  An order that no longer meets it, or that
+    has lines outside ``lines``, stays with all of its lines.  Keys are walked in ascending
+    order; a retried batch finds nothing left to delete.  Returns deleted orders and lines.
     """
-    key = rows.columns[0]
-    n = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ordered = rows.repartitionByRange(n, key).sortWithinPartitions(key)
-    acc = rows.sparkSession.sparkContext.accumulator(0)
+    key = orders.columns[0]
+    n = max(1, int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ordered = orders.repartitionByRange(n, key).sortWithinPartitions(key)
+    context = orders.sparkSession.sparkContext
+    order_total, line_total = context.accumulator(0), context.accumulator(0)
 
     def run(partition):
         conn = None
-        batch: list[tuple] = []
-        deleted = 0
-
-        def flush():
-            nonlocal deleted
-            cur = conn.cursor()
-            for values in batch:
-                cur.execute(delete_sql, values)
-                deleted += max(cur.rowcount, 0)
-            conn.commit()
-            batch.clear()
-
-        for row in partition:
-            if conn is None:
-                conn = connect()
-            batch.append(tuple(row))
-            if len(batch) >= batch_size:
-                flush()
-        if batch:
-            flush()
+        while batch := list(islice(partition, batch_size)):
+            conn = conn or connect()
+            gone, lines = _delete_batch(conn, batch, guard)
+            order_total.add(gone)
+            line_total.add(lines)
         if conn is not None:
             conn.close()
-        acc.add(deleted)
 
     ordered.foreachPartition(run)
-    return acc.value
+    return order_total.value, line_total.value
+
+
+def _delete_batch(conn, batch: list, guard: str) -> tuple[int, int]:
+    """One transaction; begins again if an order changes between the check and the delete."""
+    while True:
+        cur = conn.cursor()
+        still = " OR ".join([f"(order_id = ? AND {guard})"] * len(batch))
+        cur.execute(f"SELECT order_id FROM purchase_orders WHERE {still}", [v for row in batch for v in row[:2]])
+        open_orders = {r[0] for r in cur.fetchall()}
+        listed = {line for row in batch for line in row[2] or ()}
+        lines = _in_chunks(cur, "SELECT order_id, order_item_id FROM order_lines WHERE order_id IN ({})", sorted(open_orders))
+        open_orders -= {order for order, line in lines if line not in listed}
+        rows = [row for row in batch if row[0] in open_orders]
+        gone_lines = _in_chunks(cur, "DELETE FROM order_lines WHERE order_item_id IN ({})", [line for order, line in lines if order in open_orders])
+        gone = 0
+        if rows:
+            still = " OR ".join([f"(order_id = ? AND {guard})"] * len(rows))
+            cur.execute(f"DELETE FROM purchase_orders WHERE {still}", [v for row in rows for v in row[:2]])
+            gone = cur.rowcount
+        if gone == len(rows):
+            conn.commit()
+            return gone, gone_lines
+        conn.rollback()
+
+
+def _in_chunks(cur, sql: str, values: list, size: int = 1_000):
+    """Run ``sql`` with its IN list filled; the rows found, or the number deleted."""
+    rows, deleted = [], 0
+    for at in range(0, len(values), size):
+        part = values[at : at + size]
+        cur.execute(sql.format(", ".join("?" * len(part))), part)
+        if sql.startswith("SELECT"):
+            rows += cur.fetchall()
+        else:
+            deleted += cur.rowcount
+    return rows if sql.startswith("SELECT") else deleted

@@ -18,8 +18,8 @@ from coldkeep.functions.columns import collected
 from coldkeep.functions.windows import TimeWindow
 from coldkeep.operators import governance, selection
 from coldkeep.operators import ledger as ledger_ops
-from coldkeep.operators.publish import completed_attempt, merge_publish, write_once
-from coldkeep.session import path_exists
+from coldkeep.operators.publish import completed_attempt, fresh, merge_publish, write_once
+from coldkeep.session import path_exists, write_and_read
 from coldkeep.sources.archive import landing_scan
 from coldkeep.sources.schemas import (
     ARCHIVE_LEDGER,
@@ -183,8 +183,9 @@ def daily_window(
     parents = selection.with_day_partitions(selection.window_filter(orders, "closed_at_utc", window), "closed_at_utc")
     if quarantine is not None:
         bad = governance.order_rule_violations(parents)
-        held = write_once(spark, f"{quarantine}/archive_batch_id={batch_id}", bad.write.partitionBy("reason").parquet)
-        if spark.read.parquet(held).limit(1).count() > 0:
+        # Each attempt is judged on its own rows, so a batch publishes once its source is mended.
+        held = fresh(f"{quarantine}/archive_batch_id={batch_id}")
+        if not write_and_read(bad, held, "reason").isEmpty():
             raise BatchBlocked(f"batch {batch_id} has quarantined rows under {held}")
     children = selection.children_of(lines, parents, "order_id", "order_id", "closed_at_utc")
     publish_batch(spark, parents, children, batch_id, paths)

@@ -39,6 +39,7 @@ CURATED_FIELDS = [
     T.StructField("day", T.StringType()),
 ]
 CURATED = T.StructType(CURATED_FIELDS)
+QUARANTINE_KEY = ["export_id", "file_key", "line_no"]
 CURATED_COLUMNS = changes.CONTRACT_COLUMNS + ["year", "month", "day"]
 INGEST_LEDGER = T.StructType(
     [
@@ -66,25 +67,38 @@ def pending_lines(spark: SparkSession, lines: DataFrame, ledger_path: str) -> Da
     return lines.join(done, ["source_table", "export_id"], "left_anti")
 
 
-def ingest_batch(spark: SparkSession, lines: DataFrame, paths: IngestPaths, as_of: datetime, batch_name: str = "batch") -> DataFrame:
+def batch_name(lines: DataFrame) -> str:
+    """A name made of the lines themselves: the same set has the same name in any run."""
+    n, mark = lines.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("source_table", "export_id", "file_key", "line_no", "record"))).first()
+    return f"{n}-{(mark or 0) & (2**64 - 1):016x}"
+
+
+def ingest_batch(spark: SparkSession, lines: DataFrame, paths: IngestPaths, as_of: datetime) -> DataFrame:
     """Ingest one set of export lines; returns the exports recorded in the ledger.
 
-    Quarantine and ledger rows of the set are written once per ``batch_name``, so
-    replaying the same set (a retried micro-batch) leaves one copy of each.
+    Quarantine and ledger rows are written once per set of lines, so replaying a set (a
+    retried micro-batch) leaves one copy of each.  Exports with bad lines come again with
+    every run; lines that are in quarantine already are not added a second time.
     """
+    name = batch_name(lines)
     parsed = changes.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     good, bad = changes.split_lines(lines, parsed)
-    write_once(spark, f"{paths.quarantine}/batch={batch_name}", bad.write.partitionBy("reason").parquet)
+    new_bad = bad
+    if path_exists(spark, paths.quarantine):
+        held = spark.read.schema(bad.schema).parquet(paths.quarantine).select(*QUARANTINE_KEY).distinct()
+        new_bad = bad.join(held, QUARANTINE_KEY, "left_anti").select(*bad.columns)
+    new_bad = new_bad.dropDuplicates(QUARANTINE_KEY)
+    write_once(spark, f"{paths.quarantine}/batch={name}", new_bad.write.partitionBy("reason").parquet)
     winners = changes.current_versions(good.drop("_image", "source_table", "export_id"))
     curated = changes.with_business_day(winners).select(*[f.name for f in CURATED_FIELDS])
-    merge_publish_latest(spark, curated, paths.curated, CURATED, ITEM_KEY, changes.VERSION_ORDER, f"{paths.staging}/{batch_name}")
+    merge_publish_latest(spark, curated, paths.curated, CURATED, ITEM_KEY, changes.VERSION_ORDER, f"{paths.staging}/{name}")
     clean = (
         parsed.groupBy("source_table", "export_id")
         .agg(F.count(F.lit(1)).alias("lines"))
         .join(bad.select("source_table", "export_id").distinct(), ["source_table", "export_id"], "left_anti")
         .withColumn("ingested_at", F.lit(as_of))
     )
-    write_once(spark, f"{paths.ledger}/batch={batch_name}", clean.write.parquet)
+    write_once(spark, f"{paths.ledger}/batch={name}", clean.write.parquet)
     parsed.unpersist()
     return clean
 

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from coldkeep.functions.windows import TimeWindow, day_partition_filter
 from coldkeep.operators import governance, reports
-from coldkeep.operators.publish import PARTITIONS, clear_days, days_filter, emptied_days, fresh, touched_days, write_days
+from coldkeep.operators.publish import PARTITIONS, clear_days, days_filter, emptied_days, finish_swaps, fresh, swap_days, touched_days, write_days
 from coldkeep.session import path_exists
 from coldkeep.sources.archive import partition_files
 
@@ -43,6 +43,7 @@ def expire(
     registered as ``table``, dropped from the catalog.  The audit is written before
     the archive changes, so a crash leaves a record of what was meant to go.
     """
+    finish_swaps(spark, archive_path, schema)
     archive = spark.read.schema(schema).parquet(archive_path)
     audit, survivors_all = governance.expired_rows(archive, holds, entity, as_of, years_before(as_of, retention_years))
     audit.select("order_id", "archive_batch_id", "year", "month", "day").write.mode("errorifexists").parquet(audit_path)
@@ -52,9 +53,7 @@ def expire(
         survivors = survivors_all.where(days_filter(days))
         staging = fresh(staging)
         write_days(survivors, staging, mode="errorifexists", dynamic=False)
-        staged = spark.read.schema(schema).parquet(staging)
-        write_days(staged, archive_path, mode="overwrite", dynamic=True)
-        emptied = clear_days(spark, archive_path, schema, emptied_days(days, staged))
+        emptied = swap_days(spark, archive_path, schema, staging, days)
         if table is not None:
             unregister_days(spark, table, emptied)
     return audited
@@ -70,6 +69,7 @@ def refresh_summary(spark: SparkSession, archive: DataFrame, summary_path: str,
     if changed_days is not None and path_exists(spark, summary_path):
         summary = summary.where(days_filter(changed_days))
         write_days(summary, summary_path, mode="overwrite", dynamic=True)
+        clear_days(spark, summary_path, summary.schema, emptied_days(changed_days, summary))
         return changed_days
     write_days(summary, summary_path, mode="overwrite", dynamic=False)
     return []
@@ -95,6 +95,7 @@ def compact(spark: SparkSession, path: str, schema: T.StructType, staging: str,
     day.  Returns one report row before and one after, with row counts to show
     nothing was lost.
     """
+    finish_swaps(spark, path, schema)
     before = file_report(spark, path, target_bytes // 4).withColumn("phase", F.lit("before"))
     rows_before = spark.read.schema(schema).parquet(path).count()
     before = before.withColumn("rows", F.lit(rows_before)).first().asDict()
@@ -107,8 +108,7 @@ def compact(spark: SparkSession, path: str, schema: T.StructType, staging: str,
     laid = spread.repartition(*PARTITIONS, "_bucket").drop("_n", "_bucket").select(*schema.fieldNames())
     staging = fresh(staging)
     laid.write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(staging)
-    staged = spark.read.schema(schema).parquet(staging)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(path)
+    swap_days(spark, path, schema, staging, touched_days(buckets))
     after = file_report(spark, path, target_bytes // 4).withColumn("phase", F.lit("after"))
     after = after.withColumn("rows", F.lit(spark.read.schema(schema).parquet(path).count())).first().asDict()
     cols = ["phase", "files", "bytes", "median_bytes", "small_file_ratio", "rows"]

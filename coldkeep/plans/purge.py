@@ -1,7 +1,7 @@
 """Apply stored purge manifests to a database, only after verification passes.
 
-The manifest is written first and read back; deletion works from the stored copy,
-children before parents, in ascending key batches with one transaction each.  The
+The manifest is written first and read back; deletion works from the stored copy, each
+order together with its lines, in ascending key batches with one transaction each.  The
 database is reached through a caller's DB-API connection factory, opened inside each
 task; Spark itself never deletes from the source.
 """
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldkeep.functions.columns import utc_format
@@ -20,6 +20,9 @@ from coldkeep.operators import purge, verify
 from coldkeep.operators.publish import write_once
 
 
+TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+
 class VerificationFailed(RuntimeError):
     """The gate did not pass; nothing was deleted."""
 
@@ -34,7 +37,15 @@ class PurgeResult:
 
 def store_manifest(spark: SparkSession, manifest: DataFrame, path: str) -> DataFrame:
     """Write the manifest once; a retry reuses the stored copy instead of recomputing it."""
-    return spark.read.parquet(write_once(spark, path, manifest.write.parquet))
+    return spark.read.schema(manifest.schema).parquet(write_once(spark, path, manifest.write.parquet))
+
+
+def planned_deletes(stored: DataFrame, guard: Column) -> DataFrame:
+    """Per order to delete: its key, the guard's value and the ids of its listed lines."""
+    deletes = stored.where(F.col("action") == purge.DELETE)
+    lines = deletes.where(F.col("table_name") == "order_lines").groupBy("order_id").agg(F.collect_list(F.col("row_key").cast("bigint")).alias("lines"))
+    orders = deletes.where(F.col("table_name") == "purchase_orders").select(F.col("row_key").alias("order_id"), guard.alias("guard"))
+    return orders.join(lines, "order_id", "left").select("order_id", "guard", "lines")
 
 
 def apply_cutoff_purge(
@@ -60,15 +71,8 @@ def apply_cutoff_purge(
     gate = verify.verify_cutoff(source, archive, "order_id", "amount", "closed_at_utc", cutoff).first()
     if not gate.ok:
         raise VerificationFailed(f"cutoff verification failed: missing_keys={gate.missing_keys}")
-    deletes = F.col("action") == purge.DELETE
-    children = stored.where((F.col("table_name") == "order_lines") & deletes).select(F.col("row_key").cast("bigint").alias("k"))
-    parents = stored.where((F.col("table_name") == "purchase_orders") & deletes).select(
-        F.col("row_key").alias("k"), utc_format(F.lit(cutoff), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("cutoff")
-    )
-    kids = purge.apply_deletes(children, connect, "DELETE FROM order_lines WHERE order_item_id = ?", batch_size)
-    pars = purge.apply_deletes(
-        parents, connect, "DELETE FROM purchase_orders WHERE order_id = ? AND closed_at_utc IS NOT NULL AND closed_at_utc <= ?", batch_size
-    )
+    orders = planned_deletes(stored, utc_format(F.lit(cutoff), TIME))
+    pars, kids = purge.apply_order_deletes(orders, connect, "closed_at_utc <= ?", batch_size)
     return PurgeResult(pars, kids, counts.skipped_rows, False)
 
 
@@ -86,33 +90,29 @@ def apply_window_purge(
     failed = gate.where(~F.col("passed")).select("check").collect()
     if failed:
         raise VerificationFailed(f"window verification failed: {[r.check for r in failed]}")
-    deletes = F.col("action") == purge.DELETE
-    children = stored.where((F.col("table_name") == "order_lines") & deletes).select(F.col("row_key").cast("bigint").alias("k"))
-    parents = stored.where((F.col("table_name") == "purchase_orders") & deletes).select(
-        F.col("row_key").alias("k"), utc_format("version", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("v")
-    )
-    kids = purge.apply_deletes(children, connect, "DELETE FROM order_lines WHERE order_item_id = ?", batch_size)
-    pars = purge.apply_deletes(parents, connect, "DELETE FROM purchase_orders WHERE order_id = ? AND updated_at_utc = ?", batch_size)
-    skipped = stored.where((F.col("table_name") == "purchase_orders") & ~deletes).count()
+    pars, kids = purge.apply_order_deletes(planned_deletes(stored, utc_format("version", TIME)), connect, "updated_at_utc = ?", batch_size)
+    skipped = stored.where((F.col("table_name") == "purchase_orders") & (F.col("action") != purge.DELETE)).count()
     return PurgeResult(pars, kids, skipped, False)
 
 
 def apply_guarded_purge(
     spark: SparkSession,
     manifest: DataFrame,
+    archived_lines: DataFrame,
     manifest_path: str,
     connect: Callable[[], object],
     batch_size: int = 500,
 ) -> PurgeResult:
-    """Delete the ``delete`` rows of a guarded manifest, each only while the source
-    still carries the manifest's version; rows changed since are counted as skipped."""
+    """Delete the ``delete`` orders of a guarded manifest with their archived lines.
+
+    An order goes only while the source still carries the manifest's version and all of
+    its lines are archived; orders that stay are counted as skipped."""
     stored = store_manifest(spark, manifest, manifest_path)
-    rows = stored.where(F.col("action") == purge.DELETE).select(
-        F.col("order_id").alias("k"), utc_format("version", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("v")
-    )
+    lines = archived_lines.groupBy("order_id").agg(F.collect_set("order_item_id").alias("lines"))
+    rows = stored.where(F.col("action") == purge.DELETE).select("order_id", utc_format("version", TIME).alias("guard"))
     planned = rows.count()
-    deleted = purge.apply_deletes(rows, connect, "DELETE FROM purchase_orders WHERE order_id = ? AND updated_at_utc = ?", batch_size)
-    return PurgeResult(deleted, 0, planned - deleted, False)
+    deleted, kids = purge.apply_order_deletes(rows.join(lines, "order_id", "left").select("order_id", "guard", "lines"), connect, "updated_at_utc = ?", batch_size)
+    return PurgeResult(deleted, kids, planned - deleted, False)
 
 
 def purge_ledger_row(spark: SparkSession, batch: DataFrame, result: PurgeResult, planned: int, updated_at: datetime) -> DataFrame:

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -40,10 +39,14 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the work root for one run of ``job``."""
     root = work_root(spark)
-    path = f"{root}/coldkeep-runs/{job}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/coldkeep-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def write_and_read(df: DataFrame, path: str, *partitions: str) -> DataFrame:
+    """Write ``df`` and read it back with its own schema: no rows give an empty result,
+    and text in partition folders stays text."""
+    df.write.mode("overwrite").partitionBy(*partitions).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -85,8 +85,9 @@ def test_crash_then_retry_loses_and_duplicates_nothing(spark, scratch):
     manifest = manifest_for(t, parents, archive, line_archive)
     planned = manifest.where(F.col("action") == "delete").groupBy("table_name").count().collect()
     planned = {r.table_name: r["count"] for r in planned}
-    # A row changed after verification must survive the purge.
-    changed = parents.orderBy("order_id").first().order_id
+    # An order changed after verification must survive the purge with all of its lines.
+    changed = line_archive.orderBy("order_id").first().order_id
+    own_lines = t.order_lines.where(F.col("order_id") == changed).count()
     con = sqlite3.connect(db)
     con.execute("UPDATE purchase_orders SET updated_at_utc = '2099-01-01 00:00:00.000000' WHERE order_id = ?", (changed,))
     con.commit()
@@ -107,7 +108,7 @@ def test_crash_then_retry_loses_and_duplicates_nothing(spark, scratch):
     result = purge_plan.apply_window_purge(spark, gate, manifest, f"{scratch}/m", lambda: sqlite3.connect(db, timeout=60), batch_size=3)
     after = counts(db)
     assert before["purchase_orders"] - after["purchase_orders"] == planned.get("purchase_orders", 0) - 1
-    assert before["order_lines"] - after["order_lines"] == planned.get("order_lines", 0)
+    assert before["order_lines"] - after["order_lines"] == planned.get("order_lines", 0) - own_lines and own_lines > 0
     con = sqlite3.connect(db)
     assert con.execute("SELECT count(*) FROM purchase_orders WHERE order_id = ?", (changed,)).fetchone()[0] == 1
     con.close()
@@ -155,9 +156,26 @@ def test_guarded_manifest_deletes_only_unchanged_versions(spark, scratch):
         con.execute("UPDATE purchase_orders SET updated_at_utc = '2099-01-01 00:00:00.000000' WHERE order_id = ?", (deletable[0],))
         con.commit()
         con.close()
-    result = purge_plan.apply_guarded_purge(spark, manifest, f"{scratch}/gm", lambda: sqlite3.connect(db, timeout=60))
+    result = purge_plan.apply_guarded_purge(spark, manifest, Tables(spark, folder).order_lines, f"{scratch}/gm", lambda: sqlite3.connect(db, timeout=60))
     assert result.deleted_rows == max(len(deletable) - 1, 0)
     assert counts(db)["purchase_orders"] == before - result.deleted_rows
+    con = sqlite3.connect(db)
+    assert con.execute("SELECT count(*) FROM order_lines WHERE order_id NOT IN (SELECT order_id FROM purchase_orders)").fetchone()[0] == 0
+    con.close()
+
+
+def test_order_with_an_unlisted_line_stays_whole(spark, scratch):
+    db = os.path.join(scratch, "source.db")
+    con = sqlite3.connect(db)
+    con.execute("CREATE TABLE purchase_orders (order_id TEXT PRIMARY KEY, updated_at_utc TEXT)")
+    con.execute("CREATE TABLE order_lines (order_item_id INTEGER PRIMARY KEY, order_id TEXT)")
+    con.executemany("INSERT INTO purchase_orders VALUES (?, 'v1')", [("a",), ("b",), ("c",)])
+    con.executemany("INSERT INTO order_lines VALUES (?, ?)", [(1, "a"), (2, "b"), (3, "b")])
+    con.commit()
+    rows = spark.createDataFrame([("a", "v1", [1]), ("b", "v1", [2]), ("c", "v1", None)], "order_id string, guard string, lines array<bigint>")
+    assert purge.apply_order_deletes(rows, lambda: sqlite3.connect(db, timeout=60), "updated_at_utc = ?") == (2, 1)
+    assert con.execute("SELECT order_id, order_item_id FROM order_lines").fetchall() == [("b", 2), ("b", 3)]
+    con.close()
 
 
 def test_archive_verify_purge_cycle(spark, scratch):
