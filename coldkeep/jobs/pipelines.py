@@ -82,14 +82,15 @@ def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # An analyst's monthly question over both archives: orders, lines and revenue by
-# closing month and currency.  Named parameters bind the year range.
+# closing month and currency, with replayed copies counted once.  Named parameters bind the year range.
 MONTHLY_REVENUE_SQL = """
 SELECT o.year, o.month, o.currency,
        count(DISTINCT o.order_id) AS orders,
        count(l.order_item_id) AS lines,
        sum(l.quantity * l.unit_price) AS line_revenue
-FROM order_archive o
-LEFT JOIN order_line_archive l ON l.order_id = o.order_id AND l.year = o.year AND l.month = o.month AND l.day = o.day
+FROM (SELECT DISTINCT order_id, year, month, day, currency FROM order_archive) o
+LEFT JOIN (SELECT DISTINCT order_item_id, order_id, quantity, unit_price, year, month, day FROM order_line_archive) l
+  ON l.order_id = o.order_id AND l.year = o.year AND l.month = o.month AND l.day = o.day
 WHERE o.year BETWEEN :first_year AND :last_year
 GROUP BY o.year, o.month, o.currency
 """
