@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ROWS_PER_SWEEP = 20_000
+SHARES = 64  # a host such as "com" meets its rules in this many shares
 
 
 def host_of(url: Column) -> Column:
@@ -63,12 +64,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     labels = F.split("host", r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(labels, n, F.size(labels)), "."))
     lookups = located.select("host", "path").distinct()
-    lookups = lookups.select(F.col("host").alias("page_host"), "path", F.explode(suffixes).alias("host"))
+    dealt = F.xxhash64("host", "path")
+    lookups = lookups.select(F.col("host").alias("page_host"), "path", dealt.alias("dealt"), F.pmod(dealt, F.lit(SHARES)).alias("share"), F.explode(suffixes).alias("host"))
     sweeps = lookups.groupBy("host").count().join(stacks.select("host").distinct(), "host")
     sweeps = sweeps.select("host", F.ceil(F.col("count") / ROWS_PER_SWEEP).cast("int").alias("sweeps"))
     kind = "struct<length:int,path:string,rule:string,verdict:string>"
-    asked = lookups.join(sweeps, "host").select(
-        _reversed(F.col("host")).alias("key"), "path", "page_host", F.pmod(F.xxhash64("page_host", "path"), "sweeps").cast("int").alias("sweep"),
+    shares = sweeps.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))))
+    asked = lookups.join(shares, ["host", "share"]).select(
+        _reversed(F.col("host")).alias("key"), "path", "page_host", F.pmod("dealt", "sweeps").cast("int").alias("sweep"),
         F.length("host").alias("host_length"), F.lit(None).cast(f"array<{kind}>").alias("stack"),
     )
     given = stacks.join(sweeps, "host").select(
