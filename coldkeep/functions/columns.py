@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 MONEY = "decimal(18,2)"
 TOTAL = "decimal(38,2)"
 
-# An ISO-8601 date-time: T or space separator, optional fraction, optional Z or offset.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$"
+# An ISO-8601 date-time: T or space separator, optional seconds and fraction, optional Z or offset.
+ISO_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)"
+ISO_DATETIME = rf"^\d{{4}}-\d{{2}}-\d{{2}}[T ]\d{{2}}:\d{{2}}(:\d{{2}}(\.\d{{1,9}})?)?{ISO_ZONE}?$"
 
 
 def utc(text: str | datetime) -> datetime:
@@ -78,14 +79,20 @@ def exact_decimal(text: str | Column, precision: int = 18, scale: int = 2) -> Co
     c = F.col(text) if isinstance(text, str) else text
     wide = c.try_cast("decimal(38,18)")
     narrow = wide.try_cast(f"decimal({precision},{scale})")
-    return F.when(narrow == wide, narrow)
+    # Decimal places the number needs: those written, less trailing zeros and the exponent.
+    plain = F.regexp_replace(F.trim(c), r"[eE].*$|^[+-]", "")
+    digits = F.regexp_replace(plain, r"\.", "")
+    exponent = F.coalesce(F.regexp_extract(F.trim(c), r"[eE]([+-]?\d+)$", 1).try_cast("int"), F.lit(0))
+    places = F.length(F.regexp_extract(plain, r"\.(\d*)$", 1)) - F.length(F.regexp_extract(digits, r"(0*)$", 1)) - exponent
+    return F.when((narrow == wide) & ((places <= scale) | digits.rlike("^0*$")), narrow)
 
 
 def iso_timestamp(text: str | Column) -> Column:
     """Parse ISO-8601 date-time text into a timestamp; no zone means UTC, else null."""
     c = F.col(text) if isinstance(text, str) else text
-    zoned = F.when(c.rlike(r"(Z|[+-]\d{2}:?\d{2})$"), c).otherwise(F.concat(c, F.lit("Z")))
-    return F.when(c.rlike(ISO_DATETIME), zoned.try_cast("timestamp"))
+    zoned = F.when(c.rlike(rf":\d{{2}}(\.\d+)?{ISO_ZONE}$"), c).otherwise(F.concat(c, F.lit("Z")))
+    full = F.regexp_replace(zoned, r"([T ]\d{2}:\d{2})([Z+-])", "$1:00$2")  # Spark wants seconds before a zone
+    return F.when(c.rlike(ISO_DATETIME), full.try_cast("timestamp"))
 
 
 def nullsafe_equal(left, right, columns: list[str]) -> Column:
