@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coldkeep.functions.columns import utc
-from coldkeep.operators import governance, reports, selection
+from coldkeep.operators import changes, governance, reports, selection
 from coldkeep.session import run_folder, use_utc, write_and_read
 from coldkeep.sources.tables import Tables
 
@@ -34,6 +34,26 @@ def lifecycle_classify(spark: SparkSession, folder: str, as_of: str = AS_OF, ent
     return governance.lifecycle_classify(t.purchase_orders, t.order_archive, cutoff, selection.retention_cutoff(cutoff, grace_days))
 
 
+def kv_lifecycle_classify(spark: SparkSession, folder: str, as_of: str = AS_OF, entity: str = "kv_orders") -> DataFrame:
+    """Each live key-value order labelled hot, cooling or archived."""
+    use_utc(spark)
+    t = Tables(spark, folder)
+    when = utc(as_of)
+    hot_days, grace_days = governance.policy_values(t.retention_policies, entity, when, "hot_retention_days", "grace_period_days")
+    cutoff = selection.retention_cutoff(when, hot_days)
+    publishable, _ = changes.split_lines(t.kv_export_lines)
+    return governance.classify_items(
+        changes.current_state(t.kv_export_lines), publishable, changes.ITEM_KEY, cutoff, selection.retention_cutoff(cutoff, grace_days)
+    )
+
+
+def policy_change_impact(spark: SparkSession, folder: str, as_of: str = "2025-05-01T00:00:00Z", entity: str = "orders") -> DataFrame:
+    """Orders per closing day that the next retention policy withholds or releases."""
+    use_utc(spark)
+    t = Tables(spark, folder)
+    return governance.policy_change_impact(t.retention_policies, reports.hot_cold_union(t.purchase_orders, t.order_archive), entity, utc(as_of))
+
+
 def archive_backlog(spark: SparkSession, folder: str, cutoff: str = "2026-04-02T00:00:00Z") -> DataFrame:
     """Eligible orders not yet archived, per closing day."""
     use_utc(spark)

@@ -95,3 +95,10 @@ def window_checksum_gate(spark: SparkSession, folder: str, lo: str = WINDOW[0],
     window = TimeWindow.of(lo, hi)
     archive = selection.window_filter(t.order_archive, "closed_at_utc", window)
     return verify.checksum_gate(_window_parents(t, lo, hi), archive, "order_id", ORDER_COLUMNS, "closed_at_utc")
+
+
+def archive_diff_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows a rewrite of the order archive added, removed or changed, per day partition."""
+    use_utc(spark)
+    t = Tables(spark, folder)
+    return verify.snapshot_diff(t.order_archive, t.order_archive_rewrite, "order_id")

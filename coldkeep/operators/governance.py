@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldkeep.functions.columns import canonical, money_sum, utc_date
+from coldkeep.functions.columns import canonical, collected, money_sum, utc_date
 from coldkeep.operators.dedup import latest_per_key
 from coldkeep.operators.verify import restrict_to_keys
 
@@ -103,6 +103,43 @@ def lifecycle_classify(orders: DataFrame, archive: DataFrame, cutoff: datetime,
     return o.select("order_id", state.alias("state"))
 
 
+def classify_items(items: DataFrame, archive: DataFrame, key: list[str], cutoff: datetime, grace_start: datetime) -> DataFrame:
+    """Label key-value orders ``hot``, ``cooling`` or ``archived``, as :func:`lifecycle_classify`
+    does for relational ones; an item's key may span several columns."""
+    archived = archive.select(*key).distinct().withColumn("_arc", F.lit(True))
+    closed = F.col("closed_at")
+    terminal = F.coalesce(canonical("status").isin("CLOSED", "CANCELLED") & closed.isNotNull(), F.lit(False))
+    state = (
+        F.when(~terminal | (closed > F.lit(cutoff)), "hot")
+        .when(F.col("_arc").isNull() | (closed > F.lit(grace_start)), "cooling")
+        .otherwise("archived")
+    )
+    return items.select(*key, "status", "closed_at").join(archived, key, "left").select(*key, state.alias("state"))
+
+
+def policy_change_impact(policies: DataFrame, orders: DataFrame, entity: str, as_of: datetime) -> DataFrame:
+    """Orders that the next scheduled retention policy withholds from archiving or releases to it.
+
+    The policy in force at ``as_of`` and its successor are compared at the moment the successor
+    takes effect, per UTC closing day.  Without both there are no rows.  The two cutoffs bound
+    the closing times concerned, so the source scan reads only those.
+    """
+    mine, start = policies.where(F.col("source_entity") == entity), F.col("effective_from")
+    days = F.col("hot_retention_days")
+    now, following = start <= F.lit(as_of), start > F.lit(as_of)
+    old, new, at = mine.agg(F.max_by(days, F.when(now, start)), F.min_by(days, F.when(following, start)), F.min(F.when(following, start))).first()
+    closed = F.col("closed_at_utc")
+    if at is None or old is None or new is None:
+        concerned = F.lit(False)
+    else:
+        first, last = (collected(at) - timedelta(days=n) for n in (max(old, new), min(old, new)))
+        concerned = (closed > F.lit(first)) & (closed <= F.lit(last))
+    change = F.lit("withheld" if (new or 0) > (old or 0) else "released")
+    return orders.where(concerned).groupBy(utc_date(closed).alias("closed_date"), change.alias("change")).agg(
+        F.count(F.lit(1)).alias("orders"), money_sum("amount").alias("amount")
+    )
+
+
 def archive_backlog(orders: DataFrame, archive: DataFrame, cutoff: datetime) -> DataFrame:
     """Eligible orders with no archive copy, late arrivals included, per closing day."""
     eligible = orders.where(F.col("closed_at_utc").isNotNull() & (F.col("closed_at_utc") <= F.lit(cutoff)))

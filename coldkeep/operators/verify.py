@@ -342,3 +342,24 @@ def partition_date_mismatch(archive: DataFrame, date_col: str) -> DataFrame:
         | (F.col("day") != utc_format(date_col, "dd"))
     )
     return archive.where(wrong).withColumn("expected_date", expected)
+
+
+def snapshot_diff(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Rows added, removed and changed per day partition between two copies of an archive.
+
+    Rows equal in every column are paired off one to one, repeated rows included.  Of what is
+    left of a key in a partition, a row on either side is a change; the rest was added or removed.
+    A pure rewrite gives zeros.
+    """
+    day = ["year", "month", "day"]
+    sides = before.withColumn("_side", F.lit(1)).unionByName(after.withColumn("_side", F.lit(-1)))
+    rows = sides.groupBy(*before.columns).agg(F.count_if(F.col("_side") == 1).alias("_b"), F.count_if(F.col("_side") == -1).alias("_a"))
+    per_key = rows.groupBy(*day, key).agg(
+        F.sum("_b").alias("rows_before"), F.sum("_a").alias("rows_after"),
+        F.sum(F.greatest(F.col("_b") - F.col("_a"), F.lit(0))).alias("_gone"), F.sum(F.greatest(F.col("_a") - F.col("_b"), F.lit(0))).alias("_new"),
+    )
+    changed = F.least("_gone", "_new")
+    return per_key.groupBy(*day).agg(
+        F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after"),
+        F.sum(F.col("_new") - changed).alias("added"), F.sum(F.col("_gone") - changed).alias("removed"), F.sum(changed).alias("changed"),
+    )

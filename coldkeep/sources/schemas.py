@@ -116,6 +116,7 @@ TABLES: dict[str, T.StructType] = {
     "purchase_orders": PURCHASE_ORDERS,
     "order_lines": ORDER_LINES,
     "order_archive": ORDER_ARCHIVE,
+    "order_archive_rewrite": ORDER_ARCHIVE,
     "order_line_archive": ORDER_LINE_ARCHIVE,
     "kv_export_lines": KV_EXPORT_LINES,
     "doc_dumps": DOC_DUMPS,
