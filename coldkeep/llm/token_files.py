@@ -3,8 +3,9 @@
 A shard holds the ids of a range of documents, end to end, cut into sequences of one
 length.  Two Arrow IPC files make up a shard:
 
-* ``<shard>.tokens.arrow``: record batches with ``ids`` (fixed-size list of uint32) and
-  ``mask`` (fixed-size list of uint8: 1 for a token, 0 for padding behind the last one).
+* ``<shard>.tokens.arrow``: record batches with ``ids`` (fixed-size list of uint16, or
+  uint32 for vocabularies beyond 65,536 ids) and ``mask`` (fixed-size list of booleans, one
+  bit each: true for a token, false for padding behind the last one).
   Every batch but the last has the same number of sequences, so sequence ``i`` is row
   ``i % n`` of batch ``i // n`` and is read from the mapped file without a copy.
 * ``<shard>.documents.arrow``: ``doc_id`` and ``n_tokens`` in the order of the ids.
@@ -72,10 +73,10 @@ class TextEncoder:
 
 
 class _ShardWriter:
-    def __init__(self, store: fs.FileSystem, name: str, length: int):
+    def __init__(self, store: fs.FileSystem, name: str, length: int, ids: pa.DataType):
         self.length, self.step = length, length * BATCH_SEQUENCES * 4
         self.tokens_file, self.documents_file = f"{name}.tokens.arrow", f"{name}.documents.arrow"
-        self.schema = pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+        self.schema = pa.schema([("ids", pa.list_(ids, length)), ("mask", pa.list_(pa.bool_(), length))])
         self.index = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64())])
         self.streams = [store.open_output_stream(f) for f in (self.tokens_file, self.documents_file)]
         self.tokens, self.documents = pa.ipc.new_file(self.streams[0], self.schema), pa.ipc.new_file(self.streams[1], self.index)
@@ -94,9 +95,9 @@ class _ShardWriter:
         self.n_tokens += sum(sizes)
 
     def _sequences(self, held: bytes) -> None:
-        ids = np.frombuffer(held, "<u4")
+        ids = np.frombuffer(held, "<u4").astype(self.schema.field("ids").type.value_type.to_pandas_dtype())
         padding = -len(ids) % self.length
-        mask = np.repeat(np.array([1, 0], np.uint8), [len(ids), padding])
+        mask = np.repeat([True, False], [len(ids), padding])
         arrays = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (np.pad(ids, (0, padding)), mask)]
         self.tokens.write_batch(pa.RecordBatch.from_arrays(arrays, schema=self.schema))
 
@@ -119,11 +120,12 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, se
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, writer, end = TaskContext.get(), None, np.array([end_id], "<u4").tobytes()
         encoder = TextEncoder(tokenizer_file)
+        ids = pa.uint16() if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 65_536 else pa.uint32()
         for batch in batches:
             if batch.num_rows:
                 if writer is None:
                     store, root = fs.FileSystem.from_uri(folder)
-                    writer = _ShardWriter(store, f"{root}/{task.partitionId():06d}-{task.taskAttemptId()}", sequence_length)
+                    writer = _ShardWriter(store, f"{root}/{task.partitionId():06d}-{task.taskAttemptId()}", sequence_length, ids)
                 writer.add(batch.column("doc_id"), (encoder.encode(t.as_py()) + end for t in batch.column("text")))
         if writer is not None:
             writer.close()
@@ -147,8 +149,8 @@ def document_tokens(store: fs.FileSystem, tokens_file: str, documents_file: str)
     def sequences() -> Iterator[np.ndarray]:
         for k in range(tokens.num_record_batches):
             batch = tokens.get_batch(k)
-            ids, mask = (numbers(batch.column(c).flatten()) for c in ("ids", "mask"))
-            yield ids[: int(mask.sum())] if k == tokens.num_record_batches - 1 else ids
+            ids = numbers(batch.column("ids").flatten())
+            yield ids[: batch.column("mask").flatten().true_count] if k == tokens.num_record_batches - 1 else ids
 
     ahead, at, current = sequences(), 0, np.zeros(0, np.uint32)
     for k in range(index.num_record_batches):
