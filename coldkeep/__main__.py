@@ -39,7 +39,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"coldkeep-{args.job}").getOrCreate()
     job = find_job(args.job)
-    params = dict(p.split("=", 1) for p in args.param)
+    defaults = {name: p.default for name, p in inspect.signature(job).parameters.items()}
+    params = {key: int(value) if isinstance(defaults.get(key), int) else value for key, value in (p.split("=", 1) for p in args.param)}
     result = job(spark, args.folder, **params)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

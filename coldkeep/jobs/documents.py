@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coldkeep.operators import documents
+from coldkeep.plans import document_archive as document_plan
 from coldkeep.session import run_folder, use_utc, write_and_read
 from coldkeep.sources.tables import Tables
 
@@ -27,6 +28,15 @@ def document_current(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the current version of every dumped document by closing day."""
+    use_utc(spark)
+    archive = document_plan.publish_dumps(spark, Tables(spark, folder).doc_dumps, run_folder(spark, "document_archive"))
+    first = ["collection", "doc_id"]
+    rest = [c for c in documents.NORMALIZED_COLUMNS if c not in first]
+    return archive.select(*first, *rest, "doc", "year", "month", "day")
+
+
 def document_field_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level document fields counted by JSON type per collection and version."""
     use_utc(spark)

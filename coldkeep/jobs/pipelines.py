@@ -10,7 +10,7 @@ from coldkeep.functions.columns import utc
 from coldkeep.functions.windows import TimeWindow
 from coldkeep.operators import ledger, selection
 from coldkeep.plans import archive, maintenance, roundtrip
-from coldkeep.session import run_folder, use_utc
+from coldkeep.session import run_folder, use_utc, write_and_read
 from coldkeep.sources.schemas import ORDER_COLUMNS
 from coldkeep.sources.tables import Tables
 
@@ -55,15 +55,17 @@ def batch_manifest(
     hi: str = "2026-04-09T00:00:00Z",
     source_system: str = "orders-db",
     entity: str = "orders",
+    as_of: str = "2026-07-08T00:00:00Z",
 ) -> DataFrame:
-    """Ledger record of a new orders batch, appended to the ledger and returned."""
+    """Plan a new orders batch: its ledger row is appended, its counts and ranges are returned."""
     use_utc(spark)
     window = TimeWindow.of(lo, hi)
     batch = selection.window_filter(Tables(spark, folder).purchase_orders, "closed_at_utc", window)
     record = ledger.batch_record(batch, "order_id", "amount", "closed_at_utc", source_system, entity, window.lo, window.hi)
-    path = f"{run_folder(spark, 'batch_manifest')}/ledger"
-    record.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    run = run_folder(spark, "batch_manifest")
+    record = write_and_read(record, f"{run}/record")
+    archive.append_ledger(ledger.ledger_row(record, "PLANNED", utc(as_of)), f"{run}/ledger")
+    return record
 
 
 def summary_table(spark: SparkSession, folder: str) -> DataFrame:

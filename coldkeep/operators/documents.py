@@ -37,8 +37,8 @@ def parse_dumps(dumps: DataFrame) -> DataFrame:
     return parsed.withColumn("_usable", usable)
 
 
-def normalize(parsed: DataFrame) -> DataFrame:
-    """Typed columns of every usable document (schema versions 1 and 2 alike)."""
+def normalize(parsed: DataFrame, *keep: str) -> DataFrame:
+    """Typed columns of every usable document (schema versions 1 and 2 alike), and those to ``keep``."""
     v = F.col("_v")
     lines = get(v, "$['lines']", "array<variant>")
     units = F.aggregate(
@@ -60,6 +60,7 @@ def normalize(parsed: DataFrame) -> DataFrame:
         F.coalesce(F.size(lines), F.lit(0)).cast("int").alias("line_count"),
         F.coalesce(units, F.lit(0)).cast("bigint").alias("line_units"),
         get(v, "$['attachment']['$binary']", "variant").isNotNull().alias("has_attachment"),
+        *keep,
     )
 
 

@@ -11,20 +11,6 @@ from coldkeep.functions.columns import canonical, collected, money_sum, utc_date
 from coldkeep.operators.dedup import latest_per_key
 from coldkeep.operators.verify import restrict_to_keys
 
-# Largest table this library will broadcast to every executor, in rows.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The count reads only up to ``max_rows + 1`` rows; above the bound the join falls
-    back to a shuffle join chosen by the optimizer.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def effective_policy(policies: DataFrame, as_of: datetime) -> DataFrame:
     """The policy version in force per entity: greatest ``effective_from <= as_of``."""
@@ -155,10 +141,9 @@ def expired_rows(archive: DataFrame, holds: DataFrame, entity: str, as_of: datet
     """Split the archive into expired rows (the audit) and survivors.
 
     Rows closed before ``limit`` (``as_of`` minus the archive retention) expire unless
-    their customer is under a hold active at ``as_of`` covering ``entity``.  The held
-    customers are broadcast when their count is within the proven bound.
+    their customer is under a hold active at ``as_of`` covering ``entity``. 
     """
-    held = bounded_broadcast(held_customers(holds, entity, as_of).withColumn("_hold", F.lit(True)))
+    held = held_customers(holds, entity, as_of).withColumn("_hold", F.lit(True))
     flagged = archive.withColumn("_cust", canonical("customer_id")).join(held, F.col("_cust") == F.col("_held"), "left")
     expired = (F.col("closed_at_utc") < F.lit(limit)) & F.col("_hold").isNull()
     cols = archive.columns
@@ -234,7 +219,7 @@ def guarded_manifest(
     eligible = orders.where(F.col("closed_at_utc").isNotNull() & (F.col("closed_at_utc") <= F.lit(cutoff))).select(
         "order_id", "customer_id", "amount", "updated_at_utc"
     )
-    held = bounded_broadcast(held_customers(holds, entity, as_of).withColumn("_hold", F.lit(True)))
+    held = held_customers(holds, entity, as_of).withColumn("_hold", F.lit(True))
     first_pub = ledger.where(F.col("status") == "PUBLISHED").groupBy("archive_batch_id").agg(F.min("updated_at").alias("_pub"))
     copies = (
         restrict_to_keys(archive.select("order_id", "amount", "updated_at_utc", "archive_batch_id"), eligible, "order_id")

@@ -18,7 +18,7 @@ from coldkeep.functions.columns import collected
 from coldkeep.functions.windows import TimeWindow
 from coldkeep.operators import governance, selection
 from coldkeep.operators import ledger as ledger_ops
-from coldkeep.operators.publish import completed_attempt, fresh, merge_publish, write_once
+from coldkeep.operators.publish import days_filter, fresh, merge_publish, touched_days, write_once
 from coldkeep.session import path_exists, write_and_read
 from coldkeep.sources.archive import landing_scan
 from coldkeep.sources.schemas import (
@@ -70,22 +70,22 @@ def raw_path(paths: ArchivePaths, batch_id: str, table: str) -> str:
 def publish_batch(
     spark: SparkSession,
     parents: DataFrame,
-    children: DataFrame,
+    lines: DataFrame,
     batch_id: str,
     paths: ArchivePaths,
-) -> None:
-    """Write the batch's raw copy once, then merge curated parents and children from it.
+) -> DataFrame:
+    """Write the batch's raw copy once, merge curated parents and children from it, return its parents.
 
-    ``parents`` carry ``year/month/day`` of their business date; ``children`` carry
-    their parent's.  A rerun of the same batch rewrites the same raw copy and merges
-    the same rows, so it adds nothing.
+    ``parents`` carry ``year/month/day`` of their business date; the ``lines`` that belong to
+    the raw copy's parents get the same.  A rerun of the same batch reuses the raw copy and
+    merges the same rows, so it adds nothing.
     """
     stamped = parents.withColumn("archive_batch_id", F.lit(batch_id)).select(*ORDER_ARCHIVE_COLUMNS)
     raw_parents = write_once(spark, raw_path(paths, batch_id, "parents"), stamped.write.parquet)
+    stored = spark.read.schema(ORDER_ARCHIVE).parquet(raw_parents)
+    children = selection.children_of(lines, stored, "order_id", "order_id", "closed_at_utc")
     raw_children = write_once(spark, raw_path(paths, batch_id, "children"), children.select(*ORDER_LINE_ARCHIVE_COLUMNS).write.parquet)
-    merge_publish(
-        spark, spark.read.schema(ORDER_ARCHIVE).parquet(raw_parents), paths.parents, ORDER_ARCHIVE, ["order_id"], f"{paths.staging}/{batch_id}/parents"
-    )
+    merge_publish(spark, stored, paths.parents, ORDER_ARCHIVE, ["order_id"], f"{paths.staging}/{batch_id}/parents")
     merge_publish(
         spark,
         spark.read.schema(ORDER_LINE_ARCHIVE).parquet(raw_children),
@@ -94,6 +94,7 @@ def publish_batch(
         ["order_item_id"],
         f"{paths.staging}/{batch_id}/children",
     )
+    return stored
 
 
 def record_batch(
@@ -106,9 +107,11 @@ def record_batch(
     status: str,
     updated_at: datetime,
 ) -> DataFrame:
-    """Append the batch's ledger row; its archive count is read from the published copy."""
+    """Append the ledger row of a published ``batch``; its archive count is counted in the archive."""
     record = ledger_ops.batch_record(batch, "order_id", "amount", "closed_at_utc", source_system, entity, window.lo, window.hi)
-    row = ledger_ops.ledger_row(record, status, updated_at, F.col("source_record_count"))
+    curated = spark.read.schema(ORDER_ARCHIVE).parquet(paths.parents).where(days_filter(touched_days(batch)))
+    archived = curated.join(batch.select("archive_batch_id").distinct(), "archive_batch_id", "left_semi").count()
+    row = ledger_ops.ledger_row(record, status, updated_at, F.lit(archived))
     append_ledger(row, paths.ledger)
     return record
 
@@ -144,9 +147,7 @@ def bootstrap(
         landing = full_load(spark, orders, "closed_at_utc", cutoff, f"{paths.raw}/landing/archive_batch_id={batch_id}")
         loaded = landing_scan(spark, landing, "closed_at_utc", PURCHASE_ORDERS)
         parents = selection.with_day_partitions(loaded, "closed_at_utc")
-        children = selection.children_of(lines, parents, "order_id", "order_id", "closed_at_utc")
-        publish_batch(spark, parents, children, batch_id, paths)
-        record_batch(spark, parents, paths, source_system, entity, window, "PUBLISHED", as_of)
+        record_batch(spark, publish_batch(spark, parents, lines, batch_id, paths), paths, source_system, entity, window, "PUBLISHED", as_of)
     return spark.read.schema(ORDER_ARCHIVE).parquet(paths.parents).where(F.col("archive_batch_id") == batch_id)
 
 
@@ -187,11 +188,9 @@ def daily_window(
         held = fresh(f"{quarantine}/archive_batch_id={batch_id}")
         if not write_and_read(bad, held, "reason").isEmpty():
             raise BatchBlocked(f"batch {batch_id} has quarantined rows under {held}")
-    children = selection.children_of(lines, parents, "order_id", "order_id", "closed_at_utc")
-    publish_batch(spark, parents, children, batch_id, paths)
-    record_batch(spark, parents, paths, source_system, entity, window, "PUBLISHED", as_of)
-    raw = completed_attempt(spark, raw_path(paths, batch_id, "parents"))
-    return spark.read.schema(ORDER_ARCHIVE).parquet(raw).select(*cols)
+    published = publish_batch(spark, parents, lines, batch_id, paths)
+    record_batch(spark, published, paths, source_system, entity, window, "PUBLISHED", as_of)
+    return published.select(*cols)
 
 
 def publish_orders(

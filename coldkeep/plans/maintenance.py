@@ -12,8 +12,10 @@ from pyspark.sql import types as T
 from coldkeep.functions.windows import TimeWindow, day_partition_filter
 from coldkeep.operators import governance, reports
 from coldkeep.operators.publish import PARTITIONS, clear_days, days_filter, emptied_days, finish_swaps, fresh, swap_days, touched_days, write_days
-from coldkeep.session import path_exists
+from coldkeep.plans.archive import ArchivePaths
+from coldkeep.session import path_exists, write_and_read
 from coldkeep.sources.archive import partition_files
+from coldkeep.sources.schemas import ORDER_ARCHIVE, ORDER_LINE_ARCHIVE
 
 
 def years_before(as_of: datetime, years: int) -> datetime:
@@ -48,17 +50,43 @@ def expire(
     audit, survivors_all = governance.expired_rows(archive, holds, entity, as_of, years_before(as_of, retention_years))
     audit.select("order_id", "archive_batch_id", "year", "month", "day").write.mode("errorifexists").parquet(audit_path)
     audited = spark.read.parquet(audit_path)
-    days = touched_days(audited)
-    if days:
-        survivors = survivors_all.where(days_filter(days))
-        staging = fresh(staging)
-        write_days(survivors, staging, mode="errorifexists", dynamic=False)
-        emptied = swap_days(spark, archive_path, schema, staging, days)
-        if table is not None:
-            unregister_days(spark, table, emptied)
+    emptied = _keep_only(spark, archive_path, schema, survivors_all, touched_days(audited), staging)
+    if table is not None:
+        unregister_days(spark, table, emptied)
     return audited
 
 
+def _keep_only(spark: SparkSession, path: str, schema: T.StructType, survivors: DataFrame, days: list[tuple[str, str, str]], staging: str) -> list[tuple[str, str, str]]:
+    """Rewrite ``days`` of a table with their ``survivors``; returns the days left empty."""
+    if not days:
+        return []
+    staging = fresh(staging)
+    write_days(survivors.where(days_filter(days)), staging, mode="errorifexists", dynamic=False)
+    return swap_days(spark, path, schema, staging, days)
+
+
+def expire_with_lines(
+    spark: SparkSession, paths: ArchivePaths, holds: DataFrame, entity: str, as_of: datetime, retention_years: int, audit_path: str
+) -> DataFrame:
+    """Remove expired orders and the lines of orders that leave entirely; returns the lines' audit.
+
+    An order with a copy that stays, for instance under a hold, keeps all of its lines.  Lines
+    go first: a run stopped before the orders went finds them expired again and goes on.
+    """
+    finish_swaps(spark, paths.parents, ORDER_ARCHIVE)
+    finish_swaps(spark, paths.children, ORDER_LINE_ARCHIVE)
+    orders = spark.read.schema(ORDER_ARCHIVE).parquet(paths.parents)
+    lines = spark.read.schema(ORDER_LINE_ARCHIVE).parquet(paths.children)
+    expired, staying = governance.expired_rows(orders, holds, entity, as_of, years_before(as_of, retention_years))
+    gone = expired.select("order_id").distinct().join(staying.select("order_id"), "order_id", "left_anti")
+    audit = lines.join(gone, "order_id", "left_semi").select("order_item_id", "order_id", *PARTITIONS)
+    audit = write_and_read(audit, fresh(f"{audit_path}/lines"))
+    survivors = lines.join(audit.select("order_id").distinct(), "order_id", "left_anti")
+    _keep_only(spark, paths.children, ORDER_LINE_ARCHIVE, survivors, touched_days(audit), f"{paths.staging}/expiry/lines")
+    expire(spark, paths.parents, ORDER_ARCHIVE, holds, entity, as_of, retention_years, fresh(f"{audit_path}/orders"), f"{paths.staging}/expiry/orders")
+    return audit
+
+
 def refresh_summary(spark: SparkSession, archive: DataFrame, summary_path: str, changed_days: list[tuple[str, str, str]] | None = None) -> list:
     """Maintain the stored daily summary; only ``changed_days`` are rewritten.
 

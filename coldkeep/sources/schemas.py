@@ -111,6 +111,8 @@ LEGAL_HOLDS = T.StructType(
     )
 )
 
+PURGE_MANIFEST = T.StructType(_fields(("order_id", _S), ("version", _TS), ("archive_batch_id", _S)))
+
 TABLES: dict[str, T.StructType] = {
     "shoppers": SHOPPERS,
     "purchase_orders": PURCHASE_ORDERS,
@@ -123,6 +125,8 @@ TABLES: dict[str, T.StructType] = {
     "archive_ledger": ARCHIVE_LEDGER,
     "retention_policies": RETENTION_POLICIES,
     "legal_holds": LEGAL_HOLDS,
+    "purge_manifest": PURGE_MANIFEST,
+    "purge_manifest_lines": ORDER_LINES,
 }
 
 # Type tags of a key-value attribute.  M and L stay raw JSON text: their depth is open.
