@@ -20,6 +20,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,9 @@ from coldkeep.llm.common import numbers
 
 # White space as the byte-level split pattern of the tokenizers knows it.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-CACHED_PIECES = 400_000
+# A word with the white space before it; letters end before the mark that closes a word.
+PIECE = re.compile(f"[{SPACE}]*(?:[^\\W\\d_]+(?=[.,;:!?])|[^{SPACE}]+)|[{SPACE}]+")
+CACHED_PIECES = 800_000
 LONG_PIECE = 64
 BATCH_SEQUENCES = 256
 MANIFEST = "part int, tokens_file string, documents_file string, n_documents long, n_tokens long"
@@ -42,8 +44,8 @@ MANIFEST = "part int, tokens_file string, documents_file string, n_documents lon
 class TextEncoder:
     """Encodes whole texts with a byte-level BPE file of the ``tokenizers`` library.
 
-    Such tokenizers never merge across the end of a word, so each word (with the white
-    space before it) is encoded once and looked up afterwards.  Special tokens written
+    Such tokenizers never merge across the end of a word, nor letters with the punctuation
+    after them, so each piece is encoded once and looked up afterwards.  Special tokens written
     out in a text are ordinary text.
     """
 
@@ -72,6 +74,12 @@ class TextEncoder:
         return ids
 
 
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_file: str) -> TextEncoder:
+    """The encoder that all tasks of one Python worker share, with the words it knows by then."""
+    return TextEncoder(tokenizer_file)
+
+
 class _ShardWriter:
     def __init__(self, store: fs.FileSystem, name: str, length: int, ids: pa.DataType):
         self.length, self.step = length, length * BATCH_SEQUENCES * 4
@@ -119,7 +127,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, se
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, writer, end = TaskContext.get(), None, np.array([end_id], "<u4").tobytes()
-        encoder = TextEncoder(tokenizer_file)
+        encoder = text_encoder(tokenizer_file)
         ids = pa.uint16() if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 65_536 else pa.uint32()
         for batch in batches:
             if batch.num_rows:
