@@ -28,13 +28,13 @@ def _seeds(start: Column) -> Column:
     return F.array(*(seed(n, mask) for n, mask in enumerate(MASKS)))
 
 
-def _seeded(texts: DataFrame, stride: int) -> DataFrame:
-    """A row for each seed, at every ``stride``-th word that has a full span behind it."""
-    starts = texts.filter(F.size("words") >= SPAN).withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - SPAN, F.lit(stride))))
+def _seeded(texts: DataFrame) -> DataFrame:
+    """A row for each seed, at every word that has a full span behind it."""
+    starts = texts.filter(F.size("words") >= SPAN).withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - SPAN)))
     return starts.withColumn("seed", F.explode(_seeds(F.col("start"))))
 
 
-def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, window: int = 13, similarity: float = 0.8, stride: int = 2) -> DataFrame:
+def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, window: int = 13, similarity: float = 0.8) -> DataFrame:
     """``doc_id``, ``item_id``, ``first_word``, ``equal_words`` and ``window`` of each leak found.
 
     A document leaks an item if ``window`` words in a row (the whole item, if it is shorter)
@@ -47,14 +47,14 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, window: int =
     """
     bare = F.regexp_replace("text", r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
     items = benchmark.filter("text is not null").select("item_id", _word_hashes(bare).alias("words")).distinct()
-    asked = _seeded(items, 1).select("seed", "item_id", F.col("start").alias("item_start"), F.size("words").alias("item_size"))
+    asked = _seeded(items).select("seed", "item_id", F.col("start").alias("item_start"), F.size("words").alias("item_size"))
     if asked.limit(MOST_BROADCAST_SEEDS + 1).count() <= MOST_BROADCAST_SEEDS:
         asked, items = F.broadcast(asked), F.broadcast(items)
     texts = documents.filter("text is not null").select("doc_id", _word_hashes(F.col("text")).alias("words"))
     offset = F.col("start") - F.col("item_start")
     begin = F.greatest(offset, F.lit(0))
     size = F.least(F.size("words") - begin, F.col("item_size") - (begin - offset))
-    hits = _seeded(texts, stride).join(asked, "seed").select(
+    hits = _seeded(texts).join(asked, "seed").select(
         "doc_id", "item_id", offset.alias("first_word"), (begin - offset).alias("skipped"), F.slice("words", begin + 1, size).alias("found")
     )
     hits = hits.groupBy("doc_id", "item_id", "first_word").agg(F.first("skipped").alias("skipped"), F.first("found").alias("found"))
