@@ -11,7 +11,7 @@ counts below it cover every word of the corpus and are joined, never broadcast.
 
 from __future__ import annotations
 
-import zlib
+import itertools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,16 +72,19 @@ def contexts(words: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _encode(batches: Iterator[pa.RecordBatch], held_out: Callable[[int | None], bool]) -> Iterator[pa.RecordBatch]:
-    """Texts as blocks of word numbers, each block with the hashes of its words."""
+    """Texts as blocks of word numbers, each block with the hashes of its words.
+
+    Blocks are named by task and place in it, so equal texts in two tasks stay two blocks.
+    """
     kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.binary()]
     names = [part.split()[0] for part in BLOCKS.split(", ")]
 
     def block(ids, tokens, numbers_of):
         hashes = np.array([END, *(xxhash.xxh64_intdigest(w) | 1 for w in list(numbers_of)[1:])], np.uint64)
-        key = xxhash.xxh64_intdigest(repr((ids[0], len(ids), len(hashes), int(hashes[-1]), zlib.crc32(tokens[0])))) >> 1
-        row = [key, [i or 0 for i in ids], [i is not None for i in ids], [held_out(i) for i in ids], [len(t) // 4 for t in tokens], b"".join(tokens), hashes.tobytes()]
+        row = [next(keys), [i or 0 for i in ids], [i is not None for i in ids], [held_out(i) for i in ids], [len(t) // 4 for t in tokens], b"".join(tokens), hashes.tobytes()]
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], names)
 
+    keys = itertools.count(TaskContext.get().partitionId() << 32)
     ids, tokens, size, known = [], [], 0, {b"": 0}
     for batch in batches:
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch.column("text"))):
