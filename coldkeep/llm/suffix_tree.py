@@ -4,9 +4,9 @@ The tree's states are word sequences that occur often and whose next word is dis
 unlike that of the sequence one word shorter.  Each word of a text is scored by the longest
 state that ends the text before it; words a state has not seen are left to its shorter one.
 
-A state, and a next word in it, must make up ``min_share`` of all tokens.  At most
-``1 / min_share`` of them can, so the tree stays small whatever the corpus, while the word
-counts below it cover every word of the corpus and are joined, never broadcast.
+A state, and a next word in it, must occur ``min_count`` times, so the tree grows with the
+corpus.  Sequences are counted in ranges of their hashes, and the tree is a stored table;
+each block of texts is joined with its own part of it, as with its word counts.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,12 +24,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldkeep.llm.common import lower_words, numbers, stored, texts_of
+from coldkeep.llm.common import lower_words, run_bounds, stored, texts_of
 
 BLOCK_BYTES = 16_000_000
+BUCKET_TOKENS = 500_000  # training tokens for each range of hashes that is counted at once
 END = np.uint64(0)  # the token after each text; also what precedes its first word
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BLOCKS = "block long, doc_ids array<long>, known_ids array<boolean>, held_out array<boolean>, sizes array<int>, tokens binary, words binary"
+PACKED = "bucket int, block long, entries binary, n binary, names binary"
+PACKED_ARROW = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("entries", pa.binary()), ("n", pa.binary()), ("names", pa.binary())])
 
 
 def mix(context: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -38,14 +42,12 @@ def mix(context: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class Level:
-    """States whose contexts have one length, by hash in order, and the next words they have seen."""
+class Tree:
+    """The states a block of texts meets, and the next words they have seen, each by hash in order."""
 
     states: np.ndarray
-    shorter: np.ndarray  # the state without its oldest word
     back_off: np.ndarray  # log10 factor for words left to the shorter state
-    entries: np.ndarray  # hashes of state and next word, in order
-    owners: np.ndarray  # the state of each entry
+    entries: np.ndarray  # hashes of state and next word
     log_chance: np.ndarray
 
     def step(self, state: np.ndarray, word: np.ndarray, below: np.ndarray) -> np.ndarray:
@@ -116,81 +118,156 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(block), pa.array(np.arange(len(words), dtype=np.int32)), pa.array(n)], ["word", "block", "position", "n"])
 
 
-def _grown_counts(batches: Iterator[pa.RecordBatch], depth: int, frequent: np.ndarray, states: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Counts of frequent next words behind the given states."""
+def _packed(block: int, entries: np.ndarray, n: np.ndarray, buckets: int) -> dict[str, list]:
+    """Counts of one block in order of their hashes, cut into a row for each range of hashes."""
+    bucket = (entries >> np.uint64(40)).astype(np.int64) * buckets >> 24
+    bounds = list(zip(*run_bounds(bucket)))
+    return {
+        "bucket": [int(bucket[i]) for i, _ in bounds], "block": [block] * len(bounds), "entries": [entries[i:j].tobytes() for i, j in bounds],
+        "n": [n[i:j].astype(np.int64).tobytes() for i, j in bounds], "names": [b""] * len(bounds),
+    }
+
+
+def _count(row: dict, sequence: np.ndarray, counted: np.ndarray, depth: int, at: np.ndarray, buckets: int) -> dict[str, list]:
+    """Training counts of the words at ``at`` behind their ``depth`` last ones; texts held out ask with a count of 0."""
+    context, inside = contexts(sequence, depth)
+    at = at[inside[at]]
+    entries, which = np.unique(mix(context[at], sequence[at]), return_inverse=True)
+    return _packed(row["block"], entries, np.bincount(which, counted[at], len(entries)), buckets)
+
+
+def _first_counts(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     for row in (r for b in batches for r in b.to_pylist()):
         tokens, counted, words = _training_words(row)
-        sequence = words[tokens]
-        context, inside = contexts(sequence, depth)
-        at = np.flatnonzero(counted & inside & _find(frequent, words)[1][tokens])
-        at = at[_find(states, context[at])[1]]
-        entry, first, n = np.unique(mix(context[at], sequence[at]), return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(context[at][first].view(np.int64)), pa.array(sequence[at][first].view(np.int64)), pa.array(n)], ["state", "word", "n"])
+        yield pa.RecordBatch.from_pydict(_count(row, words[tokens], counted, 1, np.arange(len(tokens)), buckets), PACKED_ARROW)
+
+
+def _longer_counts(block: pd.DataFrame, kept: pd.DataFrame, depth: int, max_depth: int, buckets: int) -> pd.DataFrame:
+    """Name the frequent sequences of ``depth`` + 1 words this block stands for, and count those one word longer.
+
+    A sequence can only be frequent if it is so without its first and without its last word.
+    """
+    if block.empty:
+        return pd.DataFrame(_packed(0, np.zeros(0, np.uint64), np.zeros(0), buckets))
+    row = block.iloc[0]
+    tokens, counted, words = _training_words(row)
+    sequence = words[tokens]
+    context, inside = contexts(sequence, depth)
+    entry = mix(context, sequence)
+    frequent, n, named = (np.frombuffer(b"".join(kept[c]), kind) for c, kind in (("entries", np.uint64), ("n", np.int64), ("named", bool)))
+    order = np.argsort(frequent)
+    frequent, n, named = frequent[order], n[order], named[order]
+    place, alive = _find(frequent, entry)
+    alive &= inside
+    at = np.flatnonzero(alive)
+    at = at[named[place[at]]] if len(frequent) else at
+    at = at[np.unique(entry[at], return_index=True)[1]]
+    shorter = mix(contexts(sequence, depth - 1)[0][at], sequence[at]) if depth > 1 else sequence[at]
+    names = np.stack([entry[at], context[at], shorter, n[place[at]].astype(np.uint64)]) if len(at) else np.zeros((4, 0), np.uint64)
+    found = {"bucket": [-1], "block": [row["block"]], "entries": [b""], "n": [b""], "names": [names.tobytes()]}
+    if depth < max_depth:
+        longer = _count(row, sequence, counted, depth + 1, np.flatnonzero(alive[1:] & alive[:-1]) + 1, buckets)
+        found = {c: found[c] + longer[c] for c in found}
+    return pd.DataFrame(found)
+
+
+def _frequent(rows: pd.DataFrame, min_count: int) -> pd.DataFrame:
+    """Add up one range of hashes; tell each block which of its entries are frequent, and one block of each to name it."""
+    entries = [np.frombuffer(e, np.uint64) for e in rows["entries"]]
+    every = np.concatenate(entries)
+    _, first, which = np.unique(every, return_index=True, return_inverse=True)
+    total = np.bincount(which, np.concatenate([np.frombuffer(n, np.int64) for n in rows["n"]])).astype(np.int64)[which]
+    named = np.zeros(len(every), bool)
+    named[first] = True
+    found, start = [], 0
+    for block, own in zip(rows["block"], entries):
+        part = slice(start, start := start + len(own))
+        keep = total[part] >= min_count
+        if keep.any():
+            found.append((block, own[keep].tobytes(), total[part][keep].tobytes(), named[part][keep].tobytes()))
+    return pd.DataFrame(found, columns=["block", "entries", "n", "named"])
+
+
+def _unpacked_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for names in (n for b in batches for n in b.column("names").to_pylist()):
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.frombuffer(names, np.int64).reshape(4, -1)], ["entry", "state", "shorter", "n"])
+
+
+def _unpacked_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (r for b in batches for r in b.to_pylist()):
+        entries = np.frombuffer(row["entries"], np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(entries), row["block"], np.int64)), pa.array(entries)], ["block", "gram"])
 
 
-def grow_tree(blocks: DataFrame, frequent: np.ndarray, counts: np.ndarray, total: int, distinct: int, min_share: float, max_depth: int, min_divergence: float) -> list[Level]:
-    """Count and test contexts of growing length; each length extends only frequent shorter ones.
+def frequent_sequences(blocks: DataFrame, total: int, min_count: int, max_depth: int) -> tuple[list[DataFrame], DataFrame]:
+    """Word sequences seen ``min_count`` times in training, for each context length, and the blocks that hold them.
+
+    Each has its hash ``entry``, that of its context (``state``) and of itself without the
+    oldest word (``shorter``), and its count ``n``.
+    """
+    buckets = 1 + total // BUCKET_TOKENS
+    counts, levels, held = blocks.mapInArrow(lambda b: _first_counts(b, buckets), PACKED), [], []
+    for depth in range(1, max_depth + 1):
+        ranges = counts.filter("bucket >= 0").select("bucket", "block", "entries", "n").groupBy("bucket")
+        kept = stored(ranges.applyInPandas(lambda rows: _frequent(rows, min_count), "block long, entries binary, n binary, named binary"), "frequent")
+        held.append(kept.select("block", "entries").mapInArrow(_unpacked_entries, "block long, gram long"))
+        slim = blocks.select("block", "held_out", "sizes", "tokens", "words")
+        both = slim.groupBy("block").cogroup(kept.groupBy("block"))
+        counts = stored(both.applyInPandas(lambda block, own: _longer_counts(block, own, depth, max_depth, buckets), PACKED), "counts")
+        levels.append(counts.filter("bucket < 0").select("names").mapInArrow(_unpacked_names, "entry long, state long, shorter long, n long"))
+    return levels, reduce(DataFrame.unionByName, held)
+
+
+def grow_tree(levels: list[DataFrame], vocabulary: DataFrame, total: int, distinct: int, min_divergence: float) -> DataFrame:
+    """``gram``, ``log_chance`` of its last word behind the others, ``back_off`` of the sequence as a state.
 
     A context stays if the Kullback-Leibler divergence of its next word from that of the
     shorter context is ``min_divergence`` nats or more, or if a longer one that stays needs it.
     """
-    levels, stays = [], []
-    states, occurrences, shorter = frequent, counts, np.full(len(frequent), END)
-    for depth in range(1, max_depth + 1):
-        if not len(states):
-            break
-        shared = blocks.sparkSession.sparkContext.broadcast((frequent, states))
-        rows = blocks.mapInArrow(lambda b, d=depth, s=shared: _grown_counts(b, d, *s.value), "state long, word long, n long")
-        rows = rows.groupBy("state", "word").agg(F.sum("n").alias("n"))
-        found = rows.filter(F.col("n") >= min_share * total).toArrow()  # 1 / min_share rows at most
-        state, word = (numbers(found.column(c)).view(np.uint64) for c in ("state", "word"))
-        entry, n = mix(state, word), numbers(found.column("n"))
-        order = np.argsort(entry)
-        entry, state, word, n = (x[order] for x in (entry, state, word, n))
-
-        at = _find(states, state)[0]
-        chain = [shorter[at]]
-        for level in reversed(levels[1:]):
-            chain.append(level.shorter[_find(level.states, chain[-1])[0]])
-        below = np.log10((counts[_find(frequent, word)[0]] + 0.1) / (total + 0.1 * (distinct + 1)))
-        for level, above in zip(levels, reversed(chain[: len(levels)])):
-            below = level.step(above, word, below)
-        chance, below = n / (occurrences[at] + 1.0), 10**below
-        rest = 1 - np.bincount(at, chance, len(states))
-        rest_below = np.maximum(1 - np.bincount(at, below, len(states)), 1e-9)
-        gain = np.bincount(at, chance * np.log(chance / below), len(states)) + rest * np.log(rest / rest_below)
-        levels.append(Level(states, shorter, np.log10(rest / rest_below), entry, state, np.log10(chance)))
-        stays.append(gain >= min_divergence)
-
-        grows = word != END  # a state and its next word are the next length's state
-        shorter = word[grows] if depth == 1 else mix(shorter[at], word)[grows]
-        states, occurrences = entry[grows], n[grows]
+    below = vocabulary.select(F.col("word").alias("shorter"), ((F.col("total") + 0.1) / (total + 0.1 * (distinct + 1))).alias("below"))
+    occurrences = vocabulary.select(F.col("word").alias("state"), F.col("total").alias("occurrences"))
+    entries, states = [], []
+    for level in levels:
+        entry = stored(level.join(occurrences, "state").join(below, "shorter").withColumn("chance", F.col("n") / (F.col("occurrences") + 1)), "entries")
+        sums = entry.groupBy("state").agg(
+            F.sum("chance").alias("seen"), F.sum("below").alias("seen_below"), F.sum(F.col("chance") * F.log(F.col("chance") / F.col("below"))).alias("gain")
+        )
+        rest, share = 1 - F.col("seen"), (1 - F.col("seen")) / F.greatest(1 - F.col("seen_below"), F.lit(1e-9))
+        states.append(sums.select("state", F.log10(share).alias("back_off"), (F.col("gain") + rest * F.log(share)).alias("gain")))
+        entries.append(entry)
+        below = entry.select(F.col("entry").alias("shorter"), F.col("chance").alias("below"))
+        occurrences = entry.select(F.col("entry").alias("state"), F.col("n").alias("occurrences"))
+    needed, rows = None, []
     for depth in range(len(levels) - 1, -1, -1):
-        level, stay = levels[depth], stays[depth]
+        stay = F.col("gain") >= min_divergence
+        level = states[depth]
+        if needed is not None:
+            level, stay = level.join(needed, "state", "left"), stay | F.col("needed").isNotNull()
+        level = stored(level.filter(stay).select("state", "back_off"), "states")
+        chances = entries[depth].join(level, "state", "left_semi").select(F.col("entry").alias("gram"), F.log10("chance").alias("log_chance"), F.lit(None).cast("double").alias("back_off"))
+        rows += [chances, level.select(F.col("state").alias("gram"), F.lit(None).cast("double").alias("log_chance"), "back_off")]
         if depth:
-            stays[depth - 1][_find(levels[depth - 1].states, level.shorter[stay])[0]] = True
-        own = stay[_find(level.states, level.owners)[0]] if len(stay) else np.zeros(0, bool)
-        levels[depth] = Level(level.states[stay], level.shorter[stay], level.back_off[stay], level.entries[own], level.owners[own], level.log_chance[own])
-    return levels
+            needed = entries[depth - 1].join(level.select(F.col("state").alias("entry")), "entry").select(F.col("shorter").alias("state"), F.lit(True).alias("needed")).distinct()
+    return stored(reduce(DataFrame.unionByName, rows).groupBy("gram").agg(F.max("log_chance").alias("log_chance"), F.max("back_off").alias("back_off")), "tree")
 
 
-def word_chances(words: np.ndarray, base: np.ndarray, levels: list[Level]) -> np.ndarray:
+def word_chances(words: np.ndarray, base: np.ndarray, tree: Tree, max_depth: int) -> np.ndarray:
     """log10 chance of each word of a sequence in the longest state before it."""
     chance, at = base.copy(), np.arange(len(words))
-    for depth, level in enumerate(levels, 1):
+    for depth in range(1, max_depth + 1):
         context, inside = contexts(words, depth)
         at = at[inside[at]]
-        at = at[_find(level.states, context[at])[1]]
+        at = at[_find(tree.states, context[at])[1]]
         if not len(at):
             break
-        chance[at] = level.step(context[at], words[at], chance[at])
+        chance[at] = tree.step(context[at], words[at], chance[at])
     return chance
 
 
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
-def score_texts(documents: DataFrame, held_out: Callable[[int | None], bool], min_share: float = 2e-5, max_depth: int = 3, min_divergence: float = 0.02) -> DataFrame:
+def score_texts(documents: DataFrame, held_out: Callable[[int | None], bool], min_count: int = 10, max_depth: int = 3, min_divergence: float = 0.02) -> DataFrame:
     """Score every row of ``documents(doc_id, text)`` with a model of those not held out.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (tokens seen
@@ -204,24 +281,27 @@ def score_texts(documents: DataFrame, held_out: Callable[[int | None], bool], mi
     words = blocks.select("held_out", "sizes", "tokens", "words", "block").mapInArrow(_word_counts, "word long, block long, position int, n long")
     vocabulary = stored(words.groupBy("word").agg(F.sum("n").alias("total")), "vocabulary")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count_if(F.col("total") > 0)).first()
-    common = vocabulary.filter((F.col("total") >= min_share * total) & (F.col("total") > 0)).toArrow()  # 1 / min_share rows at most
-    frequent, counts = numbers(common.column("word")).view(np.uint64), numbers(common.column("total"))
-    order = np.argsort(frequent)
-    frequent, counts = frequent[order], counts[order]
-    tree = documents.sparkSession.sparkContext.broadcast(grow_tree(blocks, frequent, counts, total, distinct, min_share, max_depth, min_divergence))
+    levels, held = frequent_sequences(blocks, total, min_count, max_depth)
+    tree = grow_tree(levels, vocabulary, total, distinct, min_divergence)
 
-    def score(block: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
+    def score(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         row = block.iloc[0]
         sizes, tokens, hashes = np.asarray(row["sizes"], np.int64), np.frombuffer(row["tokens"], np.int32), np.frombuffer(row["words"], np.uint64)
         seen = np.zeros(len(hashes), np.int64)
+        totals = known[known["position"] >= 0]
         seen[totals["position"].to_numpy()] = totals["total"].to_numpy()
+        known = known.assign(gram=known["gram"].to_numpy().view(np.uint64)).sort_values("gram")
+        states, entries = known[known["back_off"].notna()].drop_duplicates("gram"), known[known["log_chance"].notna()]
+        own = Tree(*(x.to_numpy() for x in (states["gram"], states["back_off"], entries["gram"], entries["log_chance"])))
         base = np.log10((seen + 0.1) / (total + 0.1 * (distinct + 1)))[tokens]
         starts = np.cumsum(sizes) - sizes
         return pd.DataFrame({
             "doc_id": pd.array(np.asarray(row["doc_ids"], np.int64), "Int64").copy(), "held_out": np.asarray(row["held_out"], bool), "n_tokens": sizes,
             "n_known": np.add.reduceat((seen > 0)[tokens].astype(np.int64), starts), "train_tokens": total,
-            "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(word_chances(hashes[tokens], base, tree.value), starts),
+            "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(word_chances(hashes[tokens], base, own, max_depth), starts),
         }).assign(doc_id=lambda d: d["doc_id"].where(np.asarray(row["known_ids"], bool)))
 
-    known = words.select("word", "block", "position").join(vocabulary, "word").select("block", "position", "total")
-    return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(score, SCORES)
+    known = words.select("word", "block", "position").join(vocabulary.join(tree.withColumnRenamed("gram", "word"), "word", "left"), "word")
+    known = known.select("block", "position", F.col("word").alias("gram"), "total", "log_chance", "back_off")
+    longer = held.join(tree, "gram").select("block", F.lit(-1).alias("position"), "gram", F.lit(0).cast("long").alias("total"), "log_chance", "back_off")
+    return blocks.groupBy("block").cogroup(known.unionByName(longer).groupBy("block")).applyInPandas(score, SCORES)
