@@ -2,7 +2,8 @@
 
 In each pass every vector gets a string of random hashes (on which side of 62 random planes
 it lies); vectors are sorted by it and compared with their neighbours in the order.  Pairs
-from all passes are united to groups.  Inside a group every pair is then compared, so a
+from all passes are united to groups, and passes go on until several in a row join no two
+groups, so larger or denser tables get more of them.  Inside a group every pair is then compared, so a
 group larger than the neighbour window still gets all of its links.
 """
 
@@ -20,6 +21,7 @@ from coldkeep.llm.components import connected_components, spanning_links
 
 PLANES = 62
 BLOCK_ROWS = 2_048
+QUIET_PASSES = 4  # so many passes in a row must join no groups before the search ends
 
 
 def unit_rows(column: pa.Array) -> np.ndarray:
@@ -76,27 +78,40 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.9, passes:
     link with nothing, nor do vectors of different lengths or rows without a vec_id.
     Repeated rows are copies like any other.
 
-    A link is missed only if no pass brings any chain between its two groups into a window;
-    more ``passes`` or a larger ``window`` lower that chance.
+    ``passes`` are made at least, and more until ``QUIET_PASSES`` in a row join no two groups.
+    A link is missed only if none of them brings any chain between its two groups into a window.
     """
     given = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     given = given.withColumn("sound", F.coalesce(F.col("vec_id").isNotNull() & sound, F.lit(False)))
     distinct = stored(given.filter("sound").groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "vectors")
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, end in zip(*run_bounds(numbers(batch.column("dimensions")))):
-                part = batch.slice(start, end - start)
-                rows = unit_rows(part.column("embedding"))
-                for number in range(passes):
-                    marks = [pa.array(np.full(len(rows), number, np.int32)), pa.array(_codes(rows, number, seed))]
-                    yield pa.RecordBatch.from_arrays([*marks, *part.columns], ["pass", "code", *part.schema.names])
-
     sized = distinct.select("first_id", F.size("embedding").alias("dimensions"), "embedding")
-    dealt = sized.mapInArrow(deal, "pass int, code long, first_id long, dimensions int, embedding array<double>")
-    ordered = dealt.repartitionByRange("pass", "dimensions", "code").sortWithinPartitions("pass", "dimensions", "code")
-    groups = connected_components(ordered.mapInArrow(lambda b: _neighbour_links(b, min_cosine, window), "a long, b long"))
+
+    def links_of(numbers_of: range) -> DataFrame:
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start, end in zip(*run_bounds(numbers(batch.column("dimensions")))):
+                    part = batch.slice(start, end - start)
+                    rows = unit_rows(part.column("embedding"))
+                    for number in numbers_of:
+                        marks = [pa.array(np.full(len(rows), number, np.int32)), pa.array(_codes(rows, number, seed))]
+                        yield pa.RecordBatch.from_arrays([*marks, *part.columns], ["pass", "code", *part.schema.names])
+
+        dealt = sized.mapInArrow(deal, "pass int, code long, first_id long, dimensions int, embedding array<double>")
+        ordered = dealt.repartitionByRange("pass", "dimensions", "code").sortWithinPartitions("pass", "dimensions", "code")
+        return ordered.mapInArrow(lambda b: _neighbour_links(b, min_cosine, window), "a long, b long")
+
+    groups, done = connected_components(links_of(range(passes))), passes
+    while True:
+        found = stored(links_of(range(done, done + QUIET_PASSES)), "links")
+        done += QUIET_PASSES
+        of_a, of_b = (groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}")) for end in "ab")
+        grouped = found.join(of_a, "a", "left").join(of_b, "b", "left")
+        fresh = grouped.filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
+        if fresh.isEmpty():
+            break
+        groups = connected_components(fresh.select("a", "b").unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     members = distinct.join(groups, F.col("first_id") == F.col("node")).join(blocks, "component")
