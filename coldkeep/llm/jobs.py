@@ -8,7 +8,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldkeep.llm import decontaminate, line_dedup, mixing, secrets, simhash, suffix_tree, token_files, toxicity, url_rules, vectors
+from coldkeep.llm import decontaminate, line_dedup, mixing, phrases, secrets, simhash, suffix_tree, token_files, toxicity, url_rules, vectors
 from coldkeep.session import run_folder
 
 URL_RULES = [
@@ -84,3 +84,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     scores = toxicity.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"), held_out)
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to five words in each language, of those that occur 100 times."""
+    return phrases.collocations(_table(spark, folder, "documents"), min_count=100, longest=5, top=2_000)
