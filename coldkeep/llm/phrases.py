@@ -6,7 +6,8 @@ passes find those that do:
 1. Word sequences are hashed and dealt to partitions by their hash.  Each partition keeps a
    Misra-Gries summary of the sequences it meets.  Its capacity exceeds the partition's mass
    divided by ``min_count``, so every frequent sequence survives; some rare ones do, too.
-2. Each block of text is told which of its sequences survived and counts those exactly.
+2. Each block of text is told which of its sequences survived and counts those exactly, word
+   by word.  The same partitions add up the blocks' counts.
 
 Texts are held as blocks of word numbers of one language, a few megabytes each.
 """
@@ -24,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldkeep.llm.common import run_bounds, stored, texts_of
+from coldkeep.llm.common import numbers, run_bounds, stored, texts_of
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"  # a phrase never crosses one of these
 BREAK = b"\xff"  # stands for them; no UTF-8 text holds this byte
@@ -32,14 +33,15 @@ PREPARED = bytes(0xFF if c in BREAKS else 32 if c == 9 else c + 32 if 65 <= c <=
 NO_LANGUAGE = "und"
 
 BLOCK_BYTES = 8_000_000
-BUCKET_MASS = 16_000_000  # word sequences that one summary takes
+BUCKET_MASS = 8_000_000  # word sequences that one summary takes
 MERGED_AT_ONCE = 4_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 LOW = np.uint64(0xFFFFFFFF)
 
 BLOCKS = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("n_words", pa.int64()), ("tokens", pa.binary()), ("words", pa.binary())])
 COUNTS = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
-COUNTED = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()), ("n", pa.int64())])
+COUNTED = pa.schema([("bucket", pa.int32()), ("lang", pa.string()), ("phrases", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))])
+PHRASES = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()), ("n", pa.int64())])
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +165,7 @@ def _among(values: np.ndarray, asked: np.ndarray) -> np.ndarray:
 
 
 def _exact_counts(block: pa.Table, survivors: pa.Table, longest: int, shift: int) -> pa.Table:
-    """Count the sequences that survived, word by word, in one block."""
+    """Count the sequences that survived, word by word, in one block; a row for each partition of hashes."""
     if not block.num_rows or not survivors.num_rows:
         return COUNTED.empty_table()
     row = block.to_pylist()[0]
@@ -181,12 +183,33 @@ def _exact_counts(block: pa.Table, survivors: pa.Table, longest: int, shift: int
             break
         parts = [words.take(pa.array(tokens[starts[first] + k])) for k in range(n)]
         phrase = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary())) if n > 1 else parts[0]
-        found.append(pa.table([pa.array([row["lang"]] * len(first)), phrase.cast(pa.string()), pa.array(np.full(len(first), n, np.int32)), pa.array(count)], schema=COUNTED))
+        found.append((value[first] >> np.uint64(shift + 32), phrase, count))
         goes_on = tokens[starts + n] != 0
         starts, value, name = starts[goes_on], value[goes_on], name[goes_on]
         last = tokens[starts + n]
         value, name = _grown(value, hashes[last]), name * len(words) + last
-    return pa.concat_tables(found) if found else COUNTED.empty_table()
+    if not found:
+        return COUNTED.empty_table()
+    bucket = np.concatenate([b for b, _, _ in found]).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    starts, ends = run_bounds(bucket[order])
+    cuts = pa.array(np.append(starts, ends[-1]), pa.int32())
+    phrase = pa.concat_arrays([p.cast(pa.string()) for _, p, _ in found]).take(pa.array(order))
+    counts = pa.array(np.concatenate([c for _, _, c in found])[order])
+    lists = [pa.ListArray.from_arrays(cuts, phrase), pa.ListArray.from_arrays(cuts, counts)]
+    return pa.table([pa.array(bucket[order][starts]), pa.array([row["lang"]] * len(starts)), *lists], schema=COUNTED)
+
+
+def _summed(rows: pa.Table, min_count: int) -> pa.Table:
+    """Add up the exact counts of one partition of hashes; phrases below ``min_count`` go."""
+    sizes = pc.list_value_length(rows["phrases"])
+    langs = rows["lang"].combine_chunks().dictionary_encode()
+    langs = langs.take(pa.array(np.repeat(np.arange(rows.num_rows), numbers(sizes))))
+    flat = pa.table({"lang": langs.cast(pa.string()), "phrase": pc.list_flatten(rows["phrases"]), "n": pc.list_flatten(rows["counts"])})
+    total = flat.group_by(["lang", "phrase"]).aggregate([("n", "sum")])
+    total = total.filter(pc.greater_equal(total["n_sum"], min_count))
+    size = pc.add(pc.count_substring(total["phrase"], " "), 1).cast(pa.int32())
+    return pa.table([total["lang"], total["phrase"], size, total["n_sum"]], schema=PHRASES)
 
 
 def frequent_phrases(documents: DataFrame, min_count: int = 100, longest: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -206,8 +229,8 @@ def frequent_phrases(documents: DataFrame, min_count: int = 100, longest: int =
     # Whole partitions are dealt out, so adaptive execution must not pack several into one task.
     survivors = counts.repartition(1 << buckets_log2, "bucket").groupBy("bucket").applyInArrow(lambda rows: _survivors(rows, min_count), "block long, kept binary")
     both = blocks.groupBy("block").cogroup(survivors.groupBy("block"))
-    counted = both.applyInArrow(lambda block, own: _exact_counts(block, own, longest, shift), "lang string, phrase string, size int, n long")
-    frequent = counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
+    counted = both.applyInArrow(lambda block, own: _exact_counts(block, own, longest, shift), "bucket int, lang string, phrases array<string>, counts array<long>")
+    frequent = counted.groupBy("bucket").applyInArrow(lambda rows: _summed(rows, min_count), "lang string, phrase string, size int, n long")
     return stored(frequent, "phrases"), totals
 
 
