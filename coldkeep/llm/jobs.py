@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 import zlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldkeep.llm import decontaminate, line_dedup, mixing, phrases, secrets, simhash, suffix_tree, token_files, toxicity, url_rules, vectors
+from coldkeep.llm import decontaminate, line_dedup, mixing, personal, phrases, search, secrets, simhash, suffix_tree, token_files, toxicity, url_rules, vectors
 from coldkeep.session import run_folder
 
 URL_RULES = [
@@ -20,6 +20,14 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _joined(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _count(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def token_sequences(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode all documents into Arrow token files; per document, where its ids lie and their checksum."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -52,15 +60,8 @@ def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts a kind, the spans, and a hash of the patterns' own spans."""
     found = secrets.find_secrets(_table(spark, folder, "documents"))
-
-    def joined(spans):
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
-    def count(kind):
-        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-
     base = F.filter("spans", lambda s: s["kind"] != "tagged")
-    return found.select("doc_id", *map(count, ("assign", "access", "hex")), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(_count, ("assign", "access", "hex")), F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,3 +90,16 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 strongest phrases of two to five words in each language, of those that occur 100 times."""
     return phrases.collocations(_table(spark, folder, "documents"), min_count=100, longest=5, top=2_000)
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts a kind, the spans, and a hash of the patterns' own spans."""
+    found = personal.find_personal_data(_table(spark, folder, "documents"), personal.examples(spark))
+    base = F.filter("spans", lambda s: s["kind"] != "tagged")
+    counts = [_count(kind) for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search.search(search.build_index(_table(spark, folder, "documents")), _table(spark, folder, "benchmark"), top=20)
