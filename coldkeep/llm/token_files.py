@@ -35,6 +35,7 @@ from coldkeep.llm.common import numbers
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A word with the white space before it; letters end before the mark that closes a word.
 PIECE = re.compile(f"[{SPACE}]*(?:[^\\W\\d_]+(?=[.,;:!?])|[^{SPACE}]+)|[{SPACE}]+")
+SPACES_IN_A_ROW = re.compile(r" (?:\s|$)")
 CACHED_PIECES = 800_000
 LONG_PIECE = 64
 BATCH_SEQUENCES = 256
@@ -44,9 +45,10 @@ MANIFEST = "part int, tokens_file string, documents_file string, n_documents lon
 class TextEncoder:
     """Encodes whole texts with a byte-level BPE file of the ``tokenizers`` library.
 
-    Such tokenizers never merge across the end of a word, nor letters with the punctuation
-    after them, so each piece is encoded once and looked up afterwards.  Special tokens written
-    out in a text are ordinary text.
+    Such tokenizers never merge across the end of a word, so each piece is encoded once and
+    looked up afterwards.  A piece is a word with the single space before it.  Texts with other
+    runs of white space around a space are cut by ``PIECE``, which keeps such runs whole.
+    Special tokens written out in a text get their own ids, as in a plain call.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -54,23 +56,28 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # by piece
+        self.spaced: dict[str, bytes] = {}  # by word, for a space and the word
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian 32-bit integers."""
-        pieces = PIECE.findall(text or "")
-        missing = [p for p in dict.fromkeys(pieces) if p not in self.known]
+        if not text or SPACES_IN_A_ROW.search(text):
+            return self._look_up(self.known, PIECE.findall(text or ""), "")
+        first, *words = text.split(" ")
+        return self._look_up(self.known, [first] if first else [], "") + self._look_up(self.spaced, words, " ")
+
+    def _look_up(self, known: dict[str, bytes], pieces: list[str], before: str) -> bytes:
+        missing = list(set(pieces).difference(known))
         if missing:
-            if len(self.known) > CACHED_PIECES:
-                self.known.clear()
-                missing = list(dict.fromkeys(pieces))
-            found = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-            self.known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(missing, found))
-        ids = b"".join(map(self.known.__getitem__, pieces))
+            if len(known) > CACHED_PIECES:
+                known.clear()
+                missing = list(set(pieces))
+            found = self.tokenizer.encode_batch_fast([before + p for p in missing], add_special_tokens=False)
+            known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(missing, found))
+        ids = b"".join(map(known.__getitem__, pieces))
         for piece in missing:
             if len(piece) > LONG_PIECE:
-                del self.known[piece]
+                del known[piece]
         return ids
 
 
@@ -149,6 +156,27 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, se
     return spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 
 
+class TokenShard:
+    """The sequences of one shard by number; local files are mapped, and no id is copied."""
+
+    def __init__(self, tokens_file: str, store: fs.FileSystem | None = None):
+        local = store is None or isinstance(store, fs.LocalFileSystem)
+        self.file = pa.ipc.open_file(pa.memory_map(tokens_file) if local else store.open_input_file(tokens_file))
+        self.batches = self.file.num_record_batches
+        self.step = self.file.get_batch(0).num_rows if self.batches else 1
+
+    def __len__(self) -> int:
+        return (self.batches - 1) * self.step + self.file.get_batch(self.batches - 1).num_rows if self.batches else 0
+
+    def __getitem__(self, i: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """The ids of sequence ``i`` and which of them are tokens, not padding."""
+        if not 0 <= i < len(self):
+            raise IndexError(i)
+        batch = self.file.get_batch(i // self.step)
+        ids, mask = (batch.column(name)[i % self.step].values for name in ("ids", "mask"))
+        return ids.to_numpy(), mask
+
+
 def document_tokens(store: fs.FileSystem, tokens_file: str, documents_file: str) -> Iterator[tuple[int | None, np.ndarray]]:
     """Each document of a shard with its ids, in order, from the mapped or opened files."""
     local = isinstance(store, fs.LocalFileSystem)
