@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from coldkeep.session import run_folder
 
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def lower_words(text: bytes | None) -> list[bytes]:
     """Words between ASCII white space, with A-Z lower-cased; other letters keep their case."""
@@ -19,11 +21,17 @@ def lower_words(text: bytes | None) -> list[bytes]:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back.
 
-    This cuts the lineage: whatever executors are lost later, the rows stay the same.
+    This cuts the lineage: whatever executors are lost later, the rows stay the same.  The
+    shuffle files behind the rows go as soon as they are written.
     """
-    path = f"{run_folder(df.sparkSession, name)}/rows"
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, f"{run_folder(df.sparkSession, name)}/rows"
+    before = spark.conf.get(CLEAN_SHUFFLES, "false")
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(CLEAN_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def texts_of(column: pa.Array) -> list[bytes | None]:
