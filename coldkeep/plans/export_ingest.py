@@ -68,9 +68,13 @@ def pending_lines(spark: SparkSession, lines: DataFrame, ledger_path: str) -> Da
 
 
 def batch_name(lines: DataFrame) -> str:
-    """A name made of the lines themselves: the same set has the same name in any run."""
-    n, mark = lines.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("source_table", "export_id", "file_key", "line_no", "record"))).first()
-    return f"{n}-{(mark or 0) & (2**64 - 1):016x}"
+    """A name made of the lines themselves: the same lines have the same name in any run.
+
+    Hashes are added up, so a line that landed twice counts twice.
+    """
+    mark = F.xxhash64("source_table", "export_id", "file_key", "line_no", "record").cast("decimal(38,0)")
+    n, total = lines.agg(F.count(F.lit(1)), F.sum(mark)).first()
+    return f"{n}-{int(total or 0) % 2**96:024x}"
 
 
 def ingest_batch(spark: SparkSession, lines: DataFrame, paths: IngestPaths, as_of: datetime) -> DataFrame:
