@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldkeep.functions.columns import canonical, collected, money_sum, utc_date
@@ -18,6 +18,23 @@ def effective_policy(policies: DataFrame, as_of: datetime) -> DataFrame:
     return latest_per_key(live, ["source_entity"], ["effective_from"])
 
 
+def policy_periods(policies: DataFrame) -> DataFrame:
+    """Policy versions with the half-open time each is in force, ``in_force_from`` to ``in_force_to``.
+
+    An entity's first version also covers all time before it.  Joining records on the entity
+    and this time finds the policy of each in one pass.  Few rows: one a version.
+    """
+    versions = latest_per_key(policies, ["source_entity", "effective_from"], [])
+    order = Window.partitionBy("source_entity").orderBy("effective_from")
+    first = F.row_number().over(order) == 1
+    return versions.withColumns(
+        {
+            "in_force_from": F.when(first, F.lit("0001-01-01T00:00:00Z").cast("timestamp")).otherwise(F.col("effective_from")),
+            "in_force_to": F.coalesce(F.lead("effective_from").over(order), F.lit("9999-12-31T23:59:59.999999Z").cast("timestamp")),
+        }
+    )
+
+
 def policy_values(policies: DataFrame, entity: str, as_of: datetime, *fields: str) -> tuple:
     """Scalar settings of one entity's policy in force (a single small row)."""
     row = effective_policy(policies, as_of).where(F.col("source_entity") == entity).select(*fields).first()

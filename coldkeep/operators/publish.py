@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coldkeep.operators.key_index import KeyIndex
 from coldkeep.session import path_exists
 
 PARTITIONS = ["year", "month", "day"]
@@ -115,16 +116,17 @@ def merge_publish_latest(
     order: list[str],
     staging: str,
     fixed_day: bool = False,
+    index: KeyIndex | None = None,
 ) -> list[tuple[str, str, str]]:
     """Merge ``batch`` so every key keeps only its greatest version by ``order``.
 
     Stored copies of the batch's keys compete with the batch rows; the days holding
     either the old or the winning copy are rewritten through ``staging``, so a key
     whose business day moved keeps one row and a replayed batch changes nothing.
-    Old copies are located from the key and partition columns alone (a narrow
-    columnar scan), and full rows are read only for the days that hold them.  With
-    ``fixed_day`` a key's day never changes (it derives from the key), so only the
-    batch's own days are read.
+    Old copies are located by ``index``, which is brought up to date afterwards; without
+    one, from the key and partition columns of the whole target.  Full rows are read only
+    for the days that hold old copies.  With ``fixed_day`` a key's day never changes (it
+    derives from the key), so only the batch's own days are read.
     """
     from coldkeep.operators.dedup import latest_per_key
 
@@ -134,11 +136,15 @@ def merge_publish_latest(
     if not path_exists(spark, target):
         winners = latest_per_key(batch, keys, order)
         write_days(winners, target, mode="overwrite", dynamic=True)
+        if index:
+            index.refresh()
         return touched_days(spark.read.schema(schema).parquet(target))
     existing = spark.read.schema(schema).parquet(target)
     batch_keys = batch.select(*keys).distinct()
     if fixed_day:
         old_days = touched_days(batch)
+    elif index:
+        old_days = index.days_of(batch_keys)
     else:
         old_days = touched_days(existing.select(*keys, *PARTITIONS).join(batch_keys, keys, "left_semi"))
     old = existing.where(days_filter(old_days)).join(batch_keys, keys, "left_semi")
@@ -148,6 +154,8 @@ def merge_publish_latest(
     staging = fresh(staging)
     write_days(kept.unionByName(winners), staging, mode="errorifexists", dynamic=False)
     swap_days(spark, target, schema, staging, days)
+    if index:
+        index.refresh()
     return days
 
 

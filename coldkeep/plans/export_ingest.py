@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coldkeep.operators import changes
+from coldkeep.operators.key_index import KeyIndex
 from coldkeep.operators.publish import merge_publish_latest, write_once
 from coldkeep.session import path_exists
 from coldkeep.sources.exports import ITEM_KEY
@@ -95,7 +96,8 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, paths: IngestPaths, as_o
     write_once(spark, f"{paths.quarantine}/batch={name}", new_bad.write.partitionBy("reason").parquet)
     winners = changes.current_versions(good.drop("_image", "source_table", "export_id"))
     curated = changes.with_business_day(winners).select(*[f.name for f in CURATED_FIELDS])
-    merge_publish_latest(spark, curated, paths.curated, CURATED, ITEM_KEY, changes.VERSION_ORDER, f"{paths.staging}/{name}")
+    index = KeyIndex(spark, f"{paths.curated}-keys", paths.curated, CURATED, tuple(ITEM_KEY))
+    merge_publish_latest(spark, curated, paths.curated, CURATED, ITEM_KEY, changes.VERSION_ORDER, f"{paths.staging}/{name}", index=index)
     clean = (
         parsed.groupBy("source_table", "export_id")
         .agg(F.count(F.lit(1)).alias("lines"))
