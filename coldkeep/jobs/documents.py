@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldkeep.operators import documents
+from coldkeep.operators import conform, documents
 from coldkeep.plans import document_archive as document_plan
 from coldkeep.session import run_folder, use_utc, write_and_read
 from coldkeep.sources.tables import Tables
@@ -41,3 +41,12 @@ def document_field_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level document fields counted by JSON type per collection and version."""
     use_utc(spark)
     return documents.field_drift(documents.parse_dumps(Tables(spark, folder).doc_dumps))
+
+
+def document_conform(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents of all schema versions as one typed table; misfits are stored in quarantine."""
+    use_utc(spark)
+    good, bad = conform.conform_documents(Tables(spark, folder).doc_dumps)
+    run = run_folder(spark, "document_conform")
+    write_and_read(bad, f"{run}/quarantine")
+    return write_and_read(good, f"{run}/documents").drop("other_fields")
