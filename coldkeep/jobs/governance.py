@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coldkeep.functions.columns import utc
-from coldkeep.operators import changes, governance, reports, selection
+from coldkeep.operators import changes, documents, governance, reports, selection
+from coldkeep.operators.dedup import latest_per_key
+from coldkeep.plans.document_archive import VERSION_ORDER
 from coldkeep.session import run_folder, use_utc, write_and_read
 from coldkeep.sources.tables import Tables
 
@@ -84,3 +88,19 @@ def order_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     bad = governance.order_rule_violations(Tables(spark, folder).purchase_orders)
     path = f"{run_folder(spark, 'order_quarantine')}/quarantine"
     return write_and_read(bad, path, "reason").select("order_id", "reason")
+
+
+def retention_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Archiving, purge and expiry dates of every closed order, key-value item and document."""
+    use_utc(spark)
+    t = Tables(spark, folder)
+    orders = reports.hot_cold_union(t.purchase_orders, t.order_archive)
+    publishable, _ = changes.split_lines(t.kv_export_lines)
+    dated = documents.normalize(documents.parse_dumps(t.doc_dumps), "doc").where("closed_at IS NOT NULL OR created_at IS NOT NULL")
+    stored = latest_per_key(dated, ["collection", "doc_id"], VERSION_ORDER)
+    records = [
+        orders.selectExpr("'orders' AS source_entity", "order_id AS record_id", "created_at_utc AS created_at", "closed_at_utc AS closed_at"),
+        changes.current_versions(publishable).selectExpr("'kv_orders' AS source_entity", "order_id AS record_id", "created_at", "closed_at"),
+        stored.selectExpr("collection AS source_entity", "doc_id AS record_id", "created_at", "closed_at"),
+    ]
+    return governance.retention_schedule(reduce(DataFrame.unionByName, records), t.retention_policies)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from coldkeep.functions.columns import utc
 from coldkeep.functions.windows import TimeWindow, month_partition_filter
 from coldkeep.operators import reports, verify
-from coldkeep.session import use_utc
+from coldkeep.plans.key_layout import store_by_key
+from coldkeep.session import run_folder, use_utc
 from coldkeep.sources.archive import scan_window
 from coldkeep.sources.tables import Tables
 
@@ -127,6 +128,14 @@ def hot_cold_union(spark: SparkSession, folder: str) -> DataFrame:
     return reports.hot_cold_union(t.purchase_orders, t.order_archive)
 
 
+def keyed_hot_cold_union(spark: SparkSession, folder: str, buckets: int = 64) -> DataFrame:
+    """All orders over the live source and the archive, from a copy of the archive laid out by order id."""
+    use_utc(spark)
+    t = Tables(spark, folder)
+    table = store_by_key(t.order_archive, f"{run_folder(spark, 'keyed_archive')}/orders", buckets=buckets)
+    return reports.hot_cold_union(t.purchase_orders, spark.table(table))
+
+
 def customer_lifetime_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Lifetime order counts and closed amount per customer and currency."""
     use_utc(spark)

@@ -7,12 +7,15 @@ lets the Parquet reader skip row groups of other days by their statistics.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coldkeep.functions.columns import utc
 from coldkeep.functions.windows import TimeWindow
-from coldkeep.operators import selection, verify
-from coldkeep.session import use_utc
+from coldkeep.operators import checksum_tree, selection, verify
+from coldkeep.session import run_folder, use_utc
 from coldkeep.sources.schemas import LINE_COLUMNS, ORDER_COLUMNS
 from coldkeep.sources.tables import Tables
 
@@ -102,3 +105,21 @@ def archive_diff_days(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     t = Tables(spark, folder)
     return verify.snapshot_diff(t.order_archive, t.order_archive_rewrite, "order_id")
+
+
+def archive_checksum_tree(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Where the archive and its rewritten copy differ, from the whole down to single orders.
+
+    Day checksums are kept under ``store``; a second run with the same one only computes those
+    of changed files.
+    """
+    use_utc(spark)
+    t, store, sides = Tables(spark, folder), store or run_folder(spark, "archive_checksum_tree"), []
+    for name in ("order_archive", "order_archive_rewrite"):
+        copy = getattr(t, name)
+        files = sorted(copy.select("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size").distinct().collect())
+        mark = sha256(repr(files).encode()).hexdigest()
+        marks = copy.select(*checksum_tree.DAY).distinct().withColumn("mark", F.lit(mark))
+        sides.append((copy, checksum_tree.stored_day_sums(spark, copy, marks, f"{store}/{name}")))
+    (before, before_days), (after, after_days) = sides
+    return checksum_tree.differing_nodes(before, after, before_days, after_days)

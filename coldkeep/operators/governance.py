@@ -35,6 +35,28 @@ def policy_periods(policies: DataFrame) -> DataFrame:
     )
 
 
+def retention_schedule(records: DataFrame, policies: DataFrame) -> DataFrame:
+    """When each closed record of any entity is due for archiving, purge and expiry.
+
+    ``records`` has ``source_entity``, ``record_id``, ``created_at`` and ``closed_at``.  Each goes by
+    the policy in force when it closed; without one the dates are null.
+    """
+    same = F.col("r.source_entity") == F.col("p.source_entity")
+    in_force = same & (F.col("closed_at") >= F.col("in_force_from")) & (F.col("closed_at") < F.col("in_force_to"))
+    closed = records.where(F.col("closed_at").isNotNull()).alias("r")
+    archive_due = F.col("closed_at") + F.make_dt_interval(days=F.col("hot_retention_days"))
+    return closed.join(policy_periods(policies).alias("p"), in_force, "left").select(
+        "r.source_entity",
+        "record_id",
+        "created_at",
+        "closed_at",
+        F.col("effective_from").alias("policy_from"),
+        archive_due.alias("archive_due_at"),
+        (archive_due + F.make_dt_interval(days=F.col("grace_period_days"))).alias("purge_due_at"),
+        (F.col("closed_at") + F.make_ym_interval(years=F.col("archive_retention_years"))).alias("expires_at"),
+    )
+
+
 def policy_values(policies: DataFrame, entity: str, as_of: datetime, *fields: str) -> tuple:
     """Scalar settings of one entity's policy in force (a single small row)."""
     row = effective_policy(policies, as_of).where(F.col("source_entity") == entity).select(*fields).first()
