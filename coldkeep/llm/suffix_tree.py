@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldkeep.llm.common import lower_words, run_bounds, stored, texts_of
+from coldkeep.llm.common import discard, lower_words, run_bounds, stored, texts_of
 
 BLOCK_BYTES = 16_000_000
 BUCKET_TOKENS = 500_000  # training tokens for each range of hashes that is counted at once
@@ -199,14 +199,17 @@ def _unpacked_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(entries), row["block"], np.int64)), pa.array(entries)], ["block", "gram"])
 
 
-def frequent_sequences(blocks: DataFrame, total: int, min_count: int, max_depth: int) -> tuple[list[DataFrame], DataFrame]:
+def frequent_sequences(blocks: DataFrame, total: int, min_count: int, max_depth: int) -> tuple[list[DataFrame], DataFrame, list[DataFrame], list[DataFrame]]:
     """Word sequences seen ``min_count`` times in training, for each context length, and the blocks that hold them.
 
+    The stored tables behind both come last, to be discarded after use.
+
     Each has its hash ``entry``, that of its context (``state``) and of itself without the
     oldest word (``shorter``), and its count ``n``.
     """
     buckets = 1 + total // BUCKET_TOKENS
     counts, levels, held = blocks.mapInArrow(lambda b: _first_counts(b, buckets), PACKED), [], []
+    counted, found = [], []
     for depth in range(1, max_depth + 1):
         ranges = counts.filter("bucket >= 0").select("bucket", "block", "entries", "n").groupBy("bucket")
         kept = stored(ranges.applyInPandas(lambda rows: _frequent(rows, min_count), "block long, entries binary, n binary, named binary"), "frequent")
@@ -214,8 +217,10 @@ def frequent_sequences(blocks: DataFrame, total: int, min_count: int, max_depth:
         slim = blocks.select("block", "held_out", "sizes", "tokens", "words")
         both = slim.groupBy("block").cogroup(kept.groupBy("block"))
         counts = stored(both.applyInPandas(lambda block, own: _longer_counts(block, own, depth, max_depth, buckets), PACKED), "counts")
+        counted.append(counts)
+        found.append(kept)
         levels.append(counts.filter("bucket < 0").select("names").mapInArrow(_unpacked_names, "entry long, state long, shorter long, n long"))
-    return levels, reduce(DataFrame.unionByName, held)
+    return levels, reduce(DataFrame.unionByName, held), counted, found
 
 
 def grow_tree(levels: list[DataFrame], vocabulary: DataFrame, total: int, distinct: int, min_divergence: float) -> DataFrame:
@@ -237,18 +242,21 @@ def grow_tree(levels: list[DataFrame], vocabulary: DataFrame, total: int, distin
         entries.append(entry)
         below = entry.select(F.col("entry").alias("shorter"), F.col("chance").alias("below"))
         occurrences = entry.select(F.col("entry").alias("state"), F.col("n").alias("occurrences"))
-    needed, rows = None, []
+    needed, rows, stay_states = None, [], []
     for depth in range(len(levels) - 1, -1, -1):
         stay = F.col("gain") >= min_divergence
         level = states[depth]
         if needed is not None:
             level, stay = level.join(needed, "state", "left"), stay | F.col("needed").isNotNull()
         level = stored(level.filter(stay).select("state", "back_off"), "states")
+        stay_states.append(level)
         chances = entries[depth].join(level, "state", "left_semi").select(F.col("entry").alias("gram"), F.log10("chance").alias("log_chance"), F.lit(None).cast("double").alias("back_off"))
         rows += [chances, level.select(F.col("state").alias("gram"), F.lit(None).cast("double").alias("log_chance"), "back_off")]
         if depth:
             needed = entries[depth - 1].join(level.select(F.col("state").alias("entry")), "entry").select(F.col("shorter").alias("state"), F.lit(True).alias("needed")).distinct()
-    return stored(reduce(DataFrame.unionByName, rows).groupBy("gram").agg(F.max("log_chance").alias("log_chance"), F.max("back_off").alias("back_off")), "tree")
+    tree = stored(reduce(DataFrame.unionByName, rows).groupBy("gram").agg(F.max("log_chance").alias("log_chance"), F.max("back_off").alias("back_off")), "tree")
+    discard(*entries, *stay_states)
+    return tree
 
 
 def word_chances(words: np.ndarray, base: np.ndarray, tree: Tree, max_depth: int) -> np.ndarray:
@@ -281,8 +289,9 @@ def score_texts(documents: DataFrame, held_out: Callable[[int | None], bool], mi
     words = blocks.select("held_out", "sizes", "tokens", "words", "block").mapInArrow(_word_counts, "word long, block long, position int, n long")
     vocabulary = stored(words.groupBy("word").agg(F.sum("n").alias("total")), "vocabulary")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count_if(F.col("total") > 0)).first()
-    levels, held = frequent_sequences(blocks, total, min_count, max_depth)
+    levels, held, counted, found = frequent_sequences(blocks, total, min_count, max_depth)
     tree = grow_tree(levels, vocabulary, total, distinct, min_divergence)
+    discard(*counted)
 
     def score(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         row = block.iloc[0]
@@ -304,4 +313,6 @@ def score_texts(documents: DataFrame, held_out: Callable[[int | None], bool], mi
     known = words.select("word", "block", "position").join(vocabulary.join(tree.withColumnRenamed("gram", "word"), "word", "left"), "word")
     known = known.select("block", "position", F.col("word").alias("gram"), "total", "log_chance", "back_off")
     longer = held.join(tree, "gram").select("block", F.lit(-1).alias("position"), "gram", F.lit(0).cast("long").alias("total"), "log_chance", "back_off")
-    return blocks.groupBy("block").cogroup(known.unionByName(longer).groupBy("block")).applyInPandas(score, SCORES)
+    known = stored(known.unionByName(longer), "known-sequences")
+    discard(vocabulary, tree, *found)
+    return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(score, SCORES)
