@@ -295,8 +295,8 @@ def score_texts(documents: DataFrame, held_out: Callable[[int | None], bool], mi
 
     def score(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         row = block.iloc[0]
-        sizes, tokens, hashes = np.asarray(row["sizes"], np.int64), np.frombuffer(row["tokens"], np.int32), np.frombuffer(row["words"], np.uint64)
-        seen = np.zeros(len(hashes), np.int64)
+        sizes, (tokens, counted, hashes) = np.asarray(row["sizes"], np.int64), _training_words(row)
+        seen = np.bincount(tokens[counted], minlength=len(hashes))
         totals = known[known["position"] >= 0]
         seen[totals["position"].to_numpy()] = totals["total"].to_numpy()
         known = known.assign(gram=known["gram"].to_numpy().view(np.uint64)).sort_values("gram")
@@ -310,7 +310,9 @@ def score_texts(documents: DataFrame, held_out: Callable[[int | None], bool], mi
             "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(word_chances(hashes[tokens], base, own, max_depth), starts),
         }).assign(doc_id=lambda d: d["doc_id"].where(np.asarray(row["known_ids"], bool)))
 
-    known = words.select("word", "block", "position").join(vocabulary.join(tree.withColumnRenamed("gram", "word"), "word", "left"), "word")
+    known = words.join(vocabulary.join(tree.withColumnRenamed("gram", "word"), "word", "left"), "word")
+    # A block knows the counts of words that no other block has.
+    known = known.where("total <> n OR log_chance IS NOT NULL OR back_off IS NOT NULL")
     known = known.select("block", "position", F.col("word").alias("gram"), "total", "log_chance", "back_off")
     longer = held.join(tree, "gram").select("block", F.lit(-1).alias("position"), "gram", F.lit(0).cast("long").alias("total"), "log_chance", "back_off")
     known = stored(known.unionByName(longer), "known-sequences")
