@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from coldkeep.llm.common import discard, lower_words, run_bounds, stored, texts_of
 
 BLOCK_BYTES = 16_000_000
+SCORED_TOKENS = 300_000
 BUCKET_TOKENS = 500_000  # training tokens for each range of hashes that is counted at once
 END = np.uint64(0)  # the token after each text; also what precedes its first word
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -299,15 +300,25 @@ def score_texts(documents: DataFrame, held_out: Callable[[int | None], bool], mi
         seen = np.bincount(tokens[counted], minlength=len(hashes))
         totals = known[known["position"] >= 0]
         seen[totals["position"].to_numpy()] = totals["total"].to_numpy()
-        known = known.assign(gram=known["gram"].to_numpy().view(np.uint64)).sort_values("gram")
-        states, entries = known[known["back_off"].notna()].drop_duplicates("gram"), known[known["log_chance"].notna()]
-        own = Tree(*(x.to_numpy() for x in (states["gram"], states["back_off"], entries["gram"], entries["log_chance"])))
-        base = np.log10((seen + 0.1) / (total + 0.1 * (distinct + 1)))[tokens]
-        starts = np.cumsum(sizes) - sizes
+        gram, own = known["gram"].to_numpy().view(np.uint64), []
+        for column in ("back_off", "log_chance"):
+            value = known[column].to_numpy()
+            given = np.flatnonzero(~np.isnan(value))
+            names, first = np.unique(gram[given], return_index=True)
+            own += [names, value[given[first]]]
+        by_word = np.log10((seen + 0.1) / (total + 0.1 * (distinct + 1)))
+        ends = np.cumsum(sizes)
+        starts, scores = ends - sizes, []
+        for i, j in zip(*run_bounds(ends // SCORED_TOKENS)):  # whole texts at a time, to bound memory
+            part = tokens[starts[i] : ends[j - 1]]
+            base = by_word[part]
+            chance = word_chances(hashes[part], base, Tree(*own), max_depth)
+            known_words = (seen[part] > 0).astype(np.int64)
+            scores.append([np.add.reduceat(x, starts[i:j] - starts[i]) for x in (known_words, base, chance)])
+        n_known, base_score, score = (np.concatenate(x) for x in zip(*scores))
         return pd.DataFrame({
             "doc_id": pd.array(np.asarray(row["doc_ids"], np.int64), "Int64").copy(), "held_out": np.asarray(row["held_out"], bool), "n_tokens": sizes,
-            "n_known": np.add.reduceat((seen > 0)[tokens].astype(np.int64), starts), "train_tokens": total,
-            "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(word_chances(hashes[tokens], base, own, max_depth), starts),
+            "n_known": n_known, "train_tokens": total, "base_score": base_score, "score": score,
         }).assign(doc_id=lambda d: d["doc_id"].where(np.asarray(row["known_ids"], bool)))
 
     known = words.join(vocabulary.join(tree.withColumnRenamed("gram", "word"), "word", "left"), "word")
