@@ -255,7 +255,7 @@ def grow_tree(levels: list[DataFrame], vocabulary: DataFrame, total: int, distin
         rows += [chances, level.select(F.col("state").alias("gram"), F.lit(None).cast("double").alias("log_chance"), "back_off")]
         if depth:
             needed = entries[depth - 1].join(level.select(F.col("state").alias("entry")), "entry").select(F.col("shorter").alias("state"), F.lit(True).alias("needed")).distinct()
-    tree = stored(reduce(DataFrame.unionByName, rows).groupBy("gram").agg(F.max("log_chance").alias("log_chance"), F.max("back_off").alias("back_off")), "tree")
+    tree = stored(reduce(DataFrame.unionByName, rows).groupBy("gram").agg(*[F.max(c).cast("float").alias(c) for c in ("log_chance", "back_off")]), "tree")
     discard(*entries, *stay_states)
     return tree
 
@@ -294,12 +294,12 @@ def score_texts(documents: DataFrame, held_out: Callable[[int | None], bool], mi
     tree = grow_tree(levels, vocabulary, total, distinct, min_divergence)
     discard(*counted)
 
-    def score(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        row = block.iloc[0]
+    def score(block: pa.Table, known: pa.Table) -> pa.Table:
+        row = block.to_pylist()[0]
         sizes, (tokens, counted, hashes) = np.asarray(row["sizes"], np.int64), _training_words(row)
         seen = np.bincount(tokens[counted], minlength=len(hashes))
-        totals = known[known["position"] >= 0]
-        seen[totals["position"].to_numpy()] = totals["total"].to_numpy()
+        position = known["position"].to_numpy()
+        seen[position[position >= 0]] = known["total"].to_numpy()[position >= 0]
         gram, own = known["gram"].to_numpy().view(np.uint64), []
         for column in ("back_off", "log_chance"):
             value = known[column].to_numpy()
@@ -316,10 +316,9 @@ def score_texts(documents: DataFrame, held_out: Callable[[int | None], bool], mi
             known_words = (seen[part] > 0).astype(np.int64)
             scores.append([np.add.reduceat(x, starts[i:j] - starts[i]) for x in (known_words, base, chance)])
         n_known, base_score, score = (np.concatenate(x) for x in zip(*scores))
-        return pd.DataFrame({
-            "doc_id": pd.array(np.asarray(row["doc_ids"], np.int64), "Int64").copy(), "held_out": np.asarray(row["held_out"], bool), "n_tokens": sizes,
-            "n_known": n_known, "train_tokens": total, "base_score": base_score, "score": score,
-        }).assign(doc_id=lambda d: d["doc_id"].where(np.asarray(row["known_ids"], bool)))
+        doc_ids = pa.array(np.array(row["doc_ids"], np.int64), mask=~np.array(row["known_ids"], bool))
+        columns = [doc_ids, np.array(row["held_out"], bool), sizes, n_known, np.full(len(sizes), total), base_score, score]
+        return pa.table(columns, names=[part.split()[0] for part in SCORES.split(", ")])
 
     known = words.join(vocabulary.join(tree.withColumnRenamed("gram", "word"), "word", "left"), "word")
     # A block knows the counts of words that no other block has.
@@ -328,4 +327,4 @@ def score_texts(documents: DataFrame, held_out: Callable[[int | None], bool], mi
     longer = held.join(tree, "gram").select("block", F.lit(-1).alias("position"), "gram", F.lit(0).cast("long").alias("total"), "log_chance", "back_off")
     known = stored(known.unionByName(longer), "known-sequences")
     discard(vocabulary, tree, *found)
-    return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(score, SCORES)
+    return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(score, SCORES)
