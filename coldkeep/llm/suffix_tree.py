@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from coldkeep.llm.common import discard, lower_words, run_bounds, stored, texts_of
 
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 10_000_000
 SCORED_TOKENS = 300_000
 BUCKET_TOKENS = 500_000  # training tokens for each range of hashes that is counted at once
 END = np.uint64(0)  # the token after each text; also what precedes its first word
