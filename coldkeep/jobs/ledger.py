@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldkeep.operators import ledger
+from coldkeep.functions.columns import utc
+from coldkeep.operators import alarms, ledger
 from coldkeep.session import use_utc
 from coldkeep.sources.tables import Tables
 
@@ -59,3 +60,9 @@ def export_ingest_backlog(spark: SparkSession, folder: str, entity: str = "kv_or
     use_utc(spark)
     t = Tables(spark, folder)
     return ledger.export_backlog(t.kv_export_lines, t.archive_ledger, entity)
+
+
+def archive_alarms(spark: SparkSession, folder: str, as_of: str = "2026-07-01T12:00:00Z", order_cycle_days: int = 1) -> DataFrame:
+    """Stale sources, failed batches, wrong counts, window gaps and unsafe purges."""
+    use_utc(spark)
+    return alarms.ledger_alarms(Tables(spark, folder).archive_ledger, utc(as_of), {"orders": order_cycle_days})

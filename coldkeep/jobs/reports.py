@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coldkeep.functions.columns import utc
 from coldkeep.functions.windows import TimeWindow, month_partition_filter
 from coldkeep.operators import reports, verify
+from coldkeep.plans import day_sketches
 from coldkeep.plans.key_layout import store_by_key
 from coldkeep.session import run_folder, use_utc
 from coldkeep.sources.archive import scan_window
@@ -96,6 +97,14 @@ def approx_customer_reach(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_customer_reach(Tables(spark, folder).order_archive)
 
 
+def rolling_archive_stats(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
+    """Approximate customers and order value percentiles over the 90 days up to each archived day."""
+    use_utc(spark)
+    path = f"{run_folder(spark, 'rolling_archive_stats')}/sketches"
+    day_sketches.refresh_sketches(spark, Tables(spark, folder).order_archive, path)
+    return day_sketches.rolling_stats(day_sketches.newest_sketches(spark, path), days)
+
+
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Exact row counts of the source and archive tables."""
     use_utc(spark)

@@ -193,7 +193,9 @@ def _note_swap(spark: SparkSession, target: str, row: tuple) -> None:
 
 def _copy_days(spark: SparkSession, target: str, schema: T.StructType, staged: str, days: list[tuple[str, str, str]]) -> list[tuple[str, str, str]]:
     rows = spark.read.schema(schema).parquet(staged)
-    write_days(rows, target, mode="overwrite", dynamic=True)
+    # Each staged file goes to one task, so the target gets no more files than were staged.
+    by_file = rows.withColumn("_file", F.xxhash64(F.input_file_name())).repartition(*PARTITIONS, "_file").drop("_file")
+    by_file.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(target)
     return clear_days(spark, target, schema, emptied_days(days, rows))
 
 

@@ -125,6 +125,25 @@ def test_compaction_rewrites_only_fragmented_days(spark, scratch):
             assert os.path.getmtime(f) == m
 
 
+def test_compaction_leaves_one_file_a_small_day(spark, scratch):
+    """Two days of more rows than one, each in eleven files, whatever the number of shuffle partitions."""
+    from coldkeep.sources.schemas import ORDER_ARCHIVE
+
+    t = Tables(spark, f"{data_dir()}/sf0.001")
+    days = t.order_archive.select("year", "month", "day").distinct().orderBy("year", "month", "day").limit(2)
+    rows = t.order_archive.join(days, ["year", "month", "day"], "left_semi").select(*ORDER_ARCHIVE.fieldNames()).crossJoin(spark.range(40)).drop("id")
+    path = os.path.join(scratch, "orders")
+    rows.repartition(11).write.partitionBy("year", "month", "day").parquet(path)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    try:
+        report = {r.phase: r for r in maintenance.compact(spark, path, ORDER_ARCHIVE, os.path.join(scratch, "staging")).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert (report["before"].files, report["after"].files) == (22, 2)
+    assert report["before"].rows == report["after"].rows == rows.count()
+
+
 def test_clearing_days_works_under_a_dynamic_session_default(spark, scratch):
     from pyspark.sql import functions as F
 
