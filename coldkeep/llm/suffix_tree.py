@@ -273,6 +273,7 @@ def word_chances(words: np.ndarray, base: np.ndarray, tree: Tree, max_depth: int
     return chance
 
 
+SCORING_TURNS = 4  # blocks are shuffled and scored a quarter at a time, which bounds the shuffle files on disk
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -327,4 +328,10 @@ def score_texts(documents: DataFrame, held_out: Callable[[int | None], bool], mi
     longer = held.join(tree, "gram").select("block", F.lit(-1).alias("position"), "gram", F.lit(0).cast("long").alias("total"), "log_chance", "back_off")
     known = stored(known.unionByName(longer), "known-sequences")
     discard(vocabulary, tree, *found)
-    return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(score, SCORES)
+    scores = []
+    for turn in range(SCORING_TURNS):
+        now = F.pmod(F.xxhash64("block"), F.lit(SCORING_TURNS)) == turn
+        scored = blocks.filter(now).groupBy("block").cogroup(known.filter(now).groupBy("block")).applyInArrow(score, SCORES)
+        scores.append(stored(scored, "text-scores"))
+    discard(blocks, known)
+    return reduce(DataFrame.unionByName, scores)
