@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coldkeep.functions.columns import MONEY, iso_timestamp
+from coldkeep.functions.columns import MONEY, iso_timestamp, let
 
 
 def variant_of(text: str = "doc") -> Column:
@@ -41,12 +41,12 @@ def extended_decimal(v: Column, field: str, kind: str = MONEY) -> Column:
 
 def json_type(v: Column) -> Column:
     """JSON type name of a variant value: string, number, boolean, null, object, array."""
-    t = F.schema_of_variant(v)
-    return (
-        F.when(t == "STRING", "string")
+    return let(
+        F.schema_of_variant(v),
+        lambda t: F.when(t == "STRING", "string")
         .when(t == "BOOLEAN", "boolean")
         .when(t == "VOID", "null")
         .when(t.startswith("OBJECT"), "object")
         .when(t.startswith("ARRAY"), "array")
-        .otherwise("number")
+        .otherwise("number"),
     )

@@ -125,3 +125,10 @@ def test_misfits_go_to_quarantine_with_field_and_reason(spark):
     expected = [(docs[k], *misfit) for k, (misfit, _) in enumerate(CASES) if misfit] + [("{broken", "_id", "no_document_id"), (docs[4], "amount", "wrong_kind")]
     assert sorted((r.doc, r.field, r.reason) for r in bad.collect()) == sorted(expected)
     assert spark_rows(conform_documents(dumps.limit(0))[0]) == []
+
+
+def test_each_field_is_read_once(spark):
+    dumps = spark.createDataFrame([], "collection string, dumped_at timestamp, doc string")
+    for table in conform_documents(dumps):
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("$['customerId']") == 1
