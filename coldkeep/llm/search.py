@@ -29,6 +29,7 @@ MOST_DOCUMENTS = 1_024  # in one row of the index
 DOCUMENT_SHIFT = np.uint64(54)  # an entry is the document's place in its row, then 54 bits of the term's hash
 TERM = np.uint64((1 << 54) - 1)
 MOST_TERMS = 1_000_000
+ROWS_A_FILE = 4  # a row of the index takes up to some 16 MB
 KNOWN_TERMS = 400_000
 LEVELS = (1, 2, 4)  # occurrences from which a term is in the signature's level
 SPREAD = tuple(map(np.uint64, (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)))  # one bit of the signature for each
@@ -98,7 +99,7 @@ def build_index(documents: DataFrame) -> DataFrame:
 
     It serves any number of searches.  A task holds the terms of a few thousand documents.
     """
-    return stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_index_rows, INDEX_DDL), "search-index")
+    return stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_index_rows, INDEX_DDL), "search-index", ROWS_A_FILE)
 
 
 class Questions:
@@ -121,7 +122,7 @@ class Questions:
 def _holders(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Documents holding each wanted term, as counted by one task."""
     total = np.zeros(len(wanted), np.int64)
-    for entries in (e for b in batches for e in b.column("entries").to_pylist()):
+    for entries in (e.as_py() for b in batches for e in b.column("entries")):
         found = np.frombuffer(entries, np.uint64) & TERM
         at = np.minimum(np.searchsorted(wanted, found), len(wanted) - 1)
         total += np.bincount(at[wanted[at] == found], minlength=len(wanted))
@@ -200,7 +201,7 @@ NO_ID = np.iinfo(np.int64).max  # stands for null and so comes last
 
 def _best_documents(batches: Iterator[pa.RecordBatch], asked: Questions, n_documents: int, n_terms: int, top: int) -> Iterator[pa.RecordBatch]:
     best = _Best(asked.n_items, top)
-    for row in (r for b in batches for r in b.to_pylist()):
+    for row in (b.slice(k, 1).to_pylist()[0] for b in batches for k in range(b.num_rows)):
         if not row["entries"]:
             continue
         block = _Row(row, asked, n_documents, n_terms)

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from coldkeep.llm import search
 
@@ -83,3 +84,10 @@ def test_empty_tables_find_nothing(spark):
     items = spark.createDataFrame([(1, "ka")], "item_id long, text string")
     assert search.search(search.build_index(none), items).collect() == []
     assert search.search(search.build_index(some), items.limit(0)).collect() == []
+
+
+def test_files_of_the_index_hold_few_rows(spark):
+    """Readers take a file's rows at once, and a row is large.  Documents of like length share one."""
+    documents = spark.createDataFrame([(k, "word " * 2**k) for k in range(10)], "doc_id long, text string").coalesce(1)
+    rows = search.build_index(documents).groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in rows) == 10 and max(r["count"] for r in rows) <= 4
