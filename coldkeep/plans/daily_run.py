@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from coldkeep.functions.columns import collected, day_parts, nullsafe_equal, utc
 from coldkeep.functions.windows import TimeWindow, in_window
 from coldkeep.operators import ledger as ledger_ops
+from coldkeep.operators.key_marks import split_by_keys
 from coldkeep.operators.publish import PARTITIONS, fresh, merge_publish
 from coldkeep.operators.selection import daily_window_end
 from coldkeep.plans.archive import append_ledger, read_ledger
@@ -63,7 +64,7 @@ def _window_rows(source: SnapshotTables, entity: Entity, window: TimeWindow) ->
     days = parents.where(F.col(entity.key).isNotNull()).groupBy(F.col(entity.key).alias("_key")).agg(F.max(date).alias("_date"))
     rows = {entity.table: parents.withColumns(day_parts(date))}
     for table, fk in entity.children:
-        live = source.read(table)
+        live, _ = split_by_keys(source.read(table), fk, days, "_key")
         rows[table] = live.join(days, F.col(fk) == F.col("_key")).select(*live.columns, *[v.alias(k) for k, v in day_parts("_date").items()])
     return rows
 
@@ -85,14 +86,17 @@ def _purge(source: SnapshotTables, entity: Entity, window: TimeWindow, raw: dict
     unchanged = parents.join(archived, _same_row(parents, archived), "left_semi").select(F.col(entity.key).alias("_key")).distinct()
     changed = parents.join(archived, _same_row(parents, archived), "left_anti").select(F.col(entity.key).alias("_changed"))
     for table, fk in entity.children:
-        rows = live[table].join(unchanged, F.col(fk) == F.col("_key"), "left_semi")
+        near, _ = split_by_keys(live[table], fk, archived, entity.key)
+        rows = near.join(unchanged, F.col(fk) == F.col("_key"), "left_semi")
         copies = raw[table].drop(*PARTITIONS)
         changed = changed.unionByName(rows.join(copies, _same_row(rows, copies), "left_anti").select(F.col(fk).alias("_changed")))
     gone = unchanged.join(changed, F.col("_key").eqNullSafe(F.col("_changed")), "left_anti")
     gone = write_and_read(gone, fresh(manifest))
 
     left = {entity.table: live[entity.table].join(gone, inside & F.col(entity.key).eqNullSafe(F.col("_key")), "left_anti")}
-    left |= {table: live[table].join(gone, F.col(fk) == F.col("_key"), "left_anti") for table, fk in entity.children}
+    for table, fk in entity.children:
+        near, others = split_by_keys(live[table], fk, gone, "_key")
+        left[table] = near.join(gone, F.col(fk) == F.col("_key"), "left_anti").unionByName(others)
     before = {table: rows.count() for table, rows in live.items()}
     if not gone.isEmpty():
         source.commit(left, version)
