@@ -12,6 +12,7 @@ each block of texts is joined with its own part of it, as with its word counts.
 from __future__ import annotations
 
 import itertools
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -28,11 +29,14 @@ from coldkeep.llm.common import discard, lower_words, run_bounds, stored, texts_
 
 BLOCK_BYTES = 10_000_000
 SCORED_TOKENS = 300_000
-BUCKET_TOKENS = 500_000  # training tokens for each range of hashes that is counted at once
+BUCKET_TOKENS = 500_000  # tokens for each range of hashes that is counted at once
 END = np.uint64(0)  # the token after each text; also what precedes its first word
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BLOCKS = "block long, doc_ids array<long>, known_ids array<boolean>, held_out array<boolean>, sizes array<int>, tokens binary, words binary"
 PACKED = "bucket int, block long, entries binary, n binary, names binary"
+FREQUENT = "bucket int, block long, entries binary, n binary, named binary"
+TOTALS = "bucket int, block long, entries binary, n binary, tokens long, words long"
+FOUND = "block long, entries binary, log_chance binary, back_off binary"
 PACKED_ARROW = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("entries", pa.binary()), ("n", pa.binary()), ("names", pa.binary())])
 
 
@@ -83,24 +87,24 @@ def _encode(batches: Iterator[pa.RecordBatch], held_out: Callable[[int | None],
     names = [part.split()[0] for part in BLOCKS.split(", ")]
 
     def block(ids, tokens, numbers_of):
-        hashes = np.array([END, *(xxhash.xxh64_intdigest(w) | 1 for w in list(numbers_of)[1:])], np.uint64)
+        hashes = np.array([END, *(xxhash.xxh64_intdigest(w) | 1 for w in itertools.islice(numbers_of, 1, None))], np.uint64)
         row = [next(keys), [i or 0 for i in ids], [i is not None for i in ids], [held_out(i) for i in ids], [len(t) // 4 for t in tokens], b"".join(tokens), hashes.tobytes()]
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], names)
 
+    def no_words():
+        return defaultdict(itertools.count(1).__next__, {b"": 0})  # each new word gets the next number
+
     keys = itertools.count(TaskContext.get().partitionId() << 32)
-    ids, tokens, size, known = [], [], 0, {b"": 0}
+    ids, tokens, size, known = [], [], 0, no_words()
     for batch in batches:
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch.column("text"))):
             words = lower_words(text)
-            for word in words:
-                if word not in known:
-                    known[word] = len(known)
             ids.append(doc_id)
             tokens.append(np.fromiter(map(known.__getitem__, [*words, b""]), np.int32, len(words) + 1).tobytes())
             size += len(text or b"") + 1
             if size > BLOCK_BYTES:
                 yield block(ids, tokens, known)
-                ids, tokens, size, known = [], [], 0, {b"": 0}
+                ids, tokens, size, known = [], [], 0, no_words()
     if ids:
         yield block(ids, tokens, known)
 
@@ -111,12 +115,32 @@ def _training_words(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(row["tokens"], np.int32), counted, np.frombuffer(row["words"], np.uint64)
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _word_counts(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     for row in (r for b in batches for r in b.to_pylist()):
         tokens, counted, words = _training_words(row)
-        n = np.bincount(tokens[counted], minlength=len(words))
-        block = np.full(len(words), row["block"], np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(block), pa.array(np.arange(len(words), dtype=np.int32)), pa.array(n)], ["word", "block", "position", "n"])
+        n, order = np.bincount(tokens[counted], minlength=len(words)), np.argsort(words)
+        yield pa.RecordBatch.from_pydict(_packed(row["block"], words[order], n[order], buckets), PACKED_ARROW)
+
+
+def _word_totals(rows: pd.DataFrame, min_count: int) -> pd.DataFrame:
+    """Add up one range of words: first its frequent words and how many tokens and words it has
+    in all, then for each block the totals it can't know from its own counts or may find in the tree."""
+    entries, counts = ([np.frombuffer(x, kind) for x in rows[c]] for c, kind in (("entries", np.uint64), ("n", np.int64)))
+    words, which = np.unique(np.concatenate(entries), return_inverse=True)
+    total = np.bincount(which, np.concatenate(counts), len(words)).astype(np.int64)
+    frequent, bucket = total >= min_count, rows["bucket"].iloc[0]
+    found, start = [(bucket, -1, words[frequent].tobytes(), total[frequent].tobytes(), total.sum(), (total > 0).sum())], 0
+    for block, own, n in zip(rows["block"], entries, counts):
+        of_all = total[which[start : start + len(own)]]
+        start += len(own)
+        told = (of_all != n) | (of_all >= min_count)
+        found.append((bucket, block, own[told].tobytes(), of_all[told].tobytes(), 0, 0))
+    return pd.DataFrame(found, columns=["bucket", "block", "entries", "n", "tokens", "words"])
+
+
+def _unpacked_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (r for b in batches for r in b.to_pylist()):
+        yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(row[c], np.int64)) for c in ("entries", "n")], ["word", "total"])
 
 
 def _packed(block: int, entries: np.ndarray, n: np.ndarray, buckets: int) -> dict[str, list]:
@@ -185,8 +209,8 @@ def _frequent(rows: pd.DataFrame, min_count: int) -> pd.DataFrame:
         part = slice(start, start := start + len(own))
         keep = total[part] >= min_count
         if keep.any():
-            found.append((block, own[keep].tobytes(), total[part][keep].tobytes(), named[part][keep].tobytes()))
-    return pd.DataFrame(found, columns=["block", "entries", "n", "named"])
+            found.append((rows["bucket"].iloc[0], block, own[keep].tobytes(), total[part][keep].tobytes(), named[part][keep].tobytes()))
+    return pd.DataFrame(found, columns=["bucket", "block", "entries", "n", "named"])
 
 
 def _unpacked_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,34 +218,40 @@ def _unpacked_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.frombuffer(names, np.int64).reshape(4, -1)], ["entry", "state", "shorter", "n"])
 
 
-def _unpacked_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row in (r for b in batches for r in b.to_pylist()):
-        entries = np.frombuffer(row["entries"], np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(entries), row["block"], np.int64)), pa.array(entries)], ["block", "gram"])
+def _look_up(asked: pa.Table, tree: pa.Table) -> pa.Table:
+    """What the tree holds in one range of hashes of those that each block asks for."""
+    gram = tree["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(gram)
+    gram, values, found = gram[order], [tree[c].to_numpy()[order] for c in ("log_chance", "back_off")], []
+    for block, entries in zip(asked["block"].to_pylist(), asked["entries"].to_pylist()):
+        own = np.frombuffer(entries, np.uint64)
+        at, seen = _find(gram, own)
+        if seen.any():
+            found.append((block, own[seen].tobytes(), *(v[at[seen]].astype(np.float32).tobytes() for v in values)))
+    kinds = [pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+    columns = list(zip(*found)) or [[]] * len(kinds)
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=[part.split()[0] for part in FOUND.split(", ")])
 
 
-def frequent_sequences(blocks: DataFrame, total: int, min_count: int, max_depth: int) -> tuple[list[DataFrame], DataFrame, list[DataFrame], list[DataFrame]]:
+def frequent_sequences(blocks: DataFrame, buckets: int, min_count: int, max_depth: int) -> tuple[list[DataFrame], list[DataFrame], list[DataFrame]]:
     """Word sequences seen ``min_count`` times in training, for each context length, and the blocks that hold them.
 
-    The stored tables behind both come last, to be discarded after use.
+    The stored tables behind the first come last; both are to be discarded after use.
 
     Each has its hash ``entry``, that of its context (``state``) and of itself without the
     oldest word (``shorter``), and its count ``n``.
     """
-    buckets = 1 + total // BUCKET_TOKENS
-    counts, levels, held = blocks.mapInArrow(lambda b: _first_counts(b, buckets), PACKED), [], []
-    counted, found = [], []
+    counts, levels, counted, found = blocks.mapInArrow(lambda b: _first_counts(b, buckets), PACKED), [], [], []
     for depth in range(1, max_depth + 1):
         ranges = counts.filter("bucket >= 0").select("bucket", "block", "entries", "n").groupBy("bucket")
-        kept = stored(ranges.applyInPandas(lambda rows: _frequent(rows, min_count), "block long, entries binary, n binary, named binary"), "frequent")
-        held.append(kept.select("block", "entries").mapInArrow(_unpacked_entries, "block long, gram long"))
+        kept = stored(ranges.applyInPandas(lambda rows: _frequent(rows, min_count), FREQUENT), "frequent")
         slim = blocks.select("block", "held_out", "sizes", "tokens", "words")
         both = slim.groupBy("block").cogroup(kept.groupBy("block"))
         counts = stored(both.applyInPandas(lambda block, own: _longer_counts(block, own, depth, max_depth, buckets), PACKED), "counts")
         counted.append(counts)
         found.append(kept)
         levels.append(counts.filter("bucket < 0").select("names").mapInArrow(_unpacked_names, "entry long, state long, shorter long, n long"))
-    return levels, reduce(DataFrame.unionByName, held), counted, found
+    return levels, found, counted
 
 
 def grow_tree(levels: list[DataFrame], vocabulary: DataFrame, total: int, distinct: int, min_divergence: float) -> DataFrame:
@@ -274,6 +304,7 @@ def word_chances(words: np.ndarray, base: np.ndarray, tree: Tree, max_depth: int
 
 
 SCORING_TURNS = 4  # blocks are shuffled and scored a quarter at a time, which bounds the shuffle files on disk
+KNOWN = {"words": np.uint64, "totals": np.int64, "entries": np.uint64, "log_chance": np.float32, "back_off": np.float32}  # by block
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -288,10 +319,12 @@ def score_texts(documents: DataFrame, held_out: Callable[[int | None], bool], mi
     """
     encoded = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(lambda b: _encode(b, held_out), BLOCKS)
     blocks = stored(encoded, "text-blocks")
-    words = blocks.select("held_out", "sizes", "tokens", "words", "block").mapInArrow(_word_counts, "word long, block long, position int, n long")
-    vocabulary = stored(words.groupBy("word").agg(F.sum("n").alias("total")), "vocabulary")
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count_if(F.col("total") > 0)).first()
-    levels, held, counted, found = frequent_sequences(blocks, total, min_count, max_depth)
+    buckets = 1 + (blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, n: a + n))).first()[0] or 0) // BUCKET_TOKENS
+    words = blocks.select("block", "held_out", "sizes", "tokens", "words").mapInArrow(lambda b: _word_counts(b, buckets), PACKED)
+    totals = stored(words.drop("names").groupBy("bucket").applyInPandas(lambda rows: _word_totals(rows, min_count), TOTALS), "word-totals")
+    total, distinct = totals.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "words")]).first()
+    vocabulary = totals.filter("block < 0").select("entries", "n").mapInArrow(_unpacked_totals, "word long, total long")
+    levels, found, counted = frequent_sequences(blocks, buckets, min_count, max_depth)
     tree = grow_tree(levels, vocabulary, total, distinct, min_divergence)
     discard(*counted)
 
@@ -299,14 +332,15 @@ def score_texts(documents: DataFrame, held_out: Callable[[int | None], bool], mi
         row = block.to_pylist()[0]
         sizes, (tokens, counted, hashes) = np.asarray(row["sizes"], np.int64), _training_words(row)
         seen = np.bincount(tokens[counted], minlength=len(hashes))
-        position = known["position"].to_numpy()
-        seen[position[position >= 0]] = known["total"].to_numpy()[position >= 0]
-        gram, own = known["gram"].to_numpy().view(np.uint64), []
+        packed = {c: np.frombuffer(b"".join(known[c].to_pylist()), kind) for c, kind in KNOWN.items()}
+        order = np.argsort(packed["words"])
+        at, told = _find(packed["words"][order], hashes)
+        seen[told] = packed["totals"][order][at[told]]
+        own = []
         for column in ("back_off", "log_chance"):
-            value = known[column].to_numpy()
-            given = np.flatnonzero(~np.isnan(value))
-            names, first = np.unique(gram[given], return_index=True)
-            own += [names, value[given[first]]]
+            given = np.flatnonzero(~np.isnan(packed[column]))
+            names, first = np.unique(packed["entries"][given], return_index=True)
+            own += [names, packed[column][given[first]]]
         by_word = np.log10((seen + 0.1) / (total + 0.1 * (distinct + 1)))
         ends = np.cumsum(sizes)
         starts, scores = ends - sizes, []
@@ -321,17 +355,17 @@ def score_texts(documents: DataFrame, held_out: Callable[[int | None], bool], mi
         columns = [doc_ids, np.array(row["held_out"], bool), sizes, n_known, np.full(len(sizes), total), base_score, score]
         return pa.table(columns, names=[part.split()[0] for part in SCORES.split(", ")])
 
-    known = words.join(vocabulary.join(tree.withColumnRenamed("gram", "word"), "word", "left"), "word")
-    # A block knows the counts of words that no other block has.
-    known = known.where("total <> n OR log_chance IS NOT NULL OR back_off IS NOT NULL")
-    known = known.select("block", "position", F.col("word").alias("gram"), "total", "log_chance", "back_off")
-    longer = held.join(tree, "gram").select("block", F.lit(-1).alias("position"), "gram", F.lit(0).cast("long").alias("total"), "log_chance", "back_off")
-    known = stored(known.unionByName(longer), "known-sequences")
-    discard(vocabulary, tree, *found)
+    told, none = totals.filter("block >= 0"), F.lit(bytearray())
+    asked = reduce(DataFrame.unionByName, [t.select("bucket", "block", "entries") for t in (told, *found)])
+    ranges = tree.withColumn("bucket", F.shiftright(F.shiftrightunsigned("gram", 40) * buckets, 24).cast("int"))
+    in_tree = stored(asked.groupBy("bucket").cogroup(ranges.groupBy("bucket")).applyInArrow(_look_up, FOUND), "known-sequences")
+    discard(tree, *found)
+    told = told.select("block", F.col("entries").alias("words"), F.col("n").alias("totals"), *[none.alias(c) for c in ("entries", "log_chance", "back_off")])
+    known = told.unionByName(in_tree.withColumns({"words": none, "totals": none}))
     scores = []
     for turn in range(SCORING_TURNS):
         now = F.pmod(F.xxhash64("block"), F.lit(SCORING_TURNS)) == turn
         scored = blocks.filter(now).groupBy("block").cogroup(known.filter(now).groupBy("block")).applyInArrow(score, SCORES)
         scores.append(stored(scored, "text-scores"))
-    discard(blocks, known)
+    discard(blocks, totals, in_tree)
     return reduce(DataFrame.unionByName, scores)
