@@ -19,7 +19,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -38,6 +38,8 @@ PIECE = re.compile(f"[{SPACE}]*(?:[^\\W\\d_]+(?=[.,;:!?])|[^{SPACE}]+)|[{SPACE}]
 SPACES_IN_A_ROW = re.compile(r" (?:\s|$)")
 CACHED_PIECES = 800_000
 LONG_PIECE = 64
+WORDS_AT_ONCE = 100
+SPACE_IN_TOKENS = "\u0120"  # how byte-level vocabularies write a space
 BATCH_SEQUENCES = 256
 MANIFEST = "part int, tokens_file string, documents_file string, n_documents long, n_tokens long"
 
@@ -56,30 +58,46 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        vocabulary = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(max(vocabulary.values(), default=0) + 1, bool)  # ids whose text starts with a space
+        self.after_space[[i for token, i in vocabulary.items() if token.startswith(SPACE_IN_TOKENS)]] = True
         self.known: dict[str, bytes] = {}  # by piece
         self.spaced: dict[str, bytes] = {}  # by word, for a space and the word
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian 32-bit integers."""
         if not text or SPACES_IN_A_ROW.search(text):
-            return self._look_up(self.known, PIECE.findall(text or ""), "")
+            return self._look_up(self.known, PIECE.findall(text or ""), self._encode_pieces)
         first, *words = text.split(" ")
-        return self._look_up(self.known, [first] if first else [], "") + self._look_up(self.spaced, words, " ")
+        return self._look_up(self.known, [first] if first else [], self._encode_pieces) + self._look_up(self.spaced, words, self._encode_words)
 
-    def _look_up(self, known: dict[str, bytes], pieces: list[str], before: str) -> bytes:
+    def _look_up(self, known: dict[str, bytes], pieces: list[str], encode: Callable[[list[str]], Iterable[bytes]]) -> bytes:
         missing = list(set(pieces).difference(known))
         if missing:
             if len(known) > CACHED_PIECES:
                 known.clear()
                 missing = list(set(pieces))
-            found = self.tokenizer.encode_batch_fast([before + p for p in missing], add_special_tokens=False)
-            known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(missing, found))
+            known.update(zip(missing, encode(missing), strict=True))
         ids = b"".join(map(known.__getitem__, pieces))
         for piece in missing:
             if len(piece) > LONG_PIECE:
                 del known[piece]
         return ids
 
+    def _encode_pieces(self, pieces: list[str]) -> Iterable[bytes]:
+        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
+
+    def _encode_words(self, words: list[str]) -> Iterable[bytes]:
+        """Each word with a space before it; many are encoded as one text, which is cut at the ids that start with a space."""
+        texts = [" " + " ".join(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
+        ids = np.concatenate([np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        starts = np.flatnonzero(self.after_space[ids])
+        if len(starts) != len(words):  # a token of the vocabulary's own took the space before it
+            return self._encode_pieces([" " + w for w in words])
+        data, cuts = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
+        return [data[i:j] for i, j in zip(cuts, cuts[1:])]
+
 
 @lru_cache(maxsize=1)
 def text_encoder(tokenizer_file: str) -> TextEncoder:
